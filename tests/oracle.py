@@ -28,7 +28,7 @@ def _norm(v):
             return v
         return float(f"{v:.9g}") if v != 0 else 0.0
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
