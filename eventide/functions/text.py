@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions import ship_with_tasks
 
@@ -28,13 +29,13 @@ def _name_key(s):
     return " ".join(unicodedata.normalize("NFC", s).split()).upper()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC form of each string."""
     return names.map(_nfc)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Normalized name: NFC, outer white space trimmed, inner runs collapsed to one space,
     Unicode upper case. Quotes and backslashes are kept."""
