@@ -9,9 +9,22 @@ from eventide.operators.parse import flat_events, read_events_nested
 from eventide.sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the scan yields fewer splits than slots.
+
+    A table written as one row group (or a gzip file) is read by a single task, which would
+    then parse every line alone. A large input already has many splits and passes through
+    unchanged, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event lines: ``file_name, line``, one row per physical line of a file."""
-    return read_table(spark, data_dir, "event_lines")
+    return spread(read_table(spark, data_dir, "event_lines"))
 
 
 def field_specs(spark: SparkSession, data_dir: str) -> DataFrame:
