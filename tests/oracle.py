@@ -1,14 +1,21 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables.
+
+Rows are compared as multisets; floating-point values match within a relative tolerance,
+since the two engines may sum in different orders.
+"""
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
-from collections import Counter
 
 import duckdb
 
+REL_TOL = 1e-7
+ABS_TOL = 1e-9
+
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
@@ -20,24 +27,43 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return v
-        return float(f"{v:.9g}") if v != 0 else 0.0
+def _flatten(v):
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_flatten(x) for x in v.values())
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(_flatten(x) for x in v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_flatten(x) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
-def normalize(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _sort_key(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, bool):
+        return (1, int(v))
+    if isinstance(v, (int, float)):
+        if isinstance(v, float) and math.isnan(v):
+            return (2, "nan")
+        return (3, float(v))
+    if isinstance(v, tuple):
+        return (4, tuple(_sort_key(x) for x in v))
+    return (5, str(v))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    return a == b
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str, check_names: bool = True):
@@ -45,9 +71,8 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, check_names: bool = True
     got = spark_df.collect()
     if check_names:
         assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols]
-    a, b = normalize(got), normalize(expected)
-    if a != b:
-        missing = list((b - a).items())[:5]
-        extra = list((a - b).items())[:5]
-        raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; "
-                             f"missing {missing}; extra {extra}")
+    a = sorted((_flatten(tuple(r)) for r in got), key=_sort_key)
+    b = sorted((_flatten(tuple(r)) for r in expected), key=_sort_key)
+    assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
+    bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
