@@ -8,7 +8,7 @@ Convergence checks collect one number per iteration, never data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_root
@@ -72,10 +72,9 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
          .filter(F.col("u") != F.col("v")).distinct())
     e = _checkpoint(e)
     for _ in range(max_iter):
-        e = _checkpoint(_large_star(e))
-        e2 = _checkpoint(_small_star(e))
-        changed = (e2.exceptAll(e).limit(1).count() + e.exceptAll(e2).limit(1).count())
-        e = e2
+        nxt = _checkpoint(_small_star(_checkpoint(_large_star(e))))
+        changed = (nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count())
+        e = nxt
         if changed == 0:
             break
     # Converged: every edge is (root, member) with root the least id of its component.
