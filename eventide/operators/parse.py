@@ -23,8 +23,17 @@ FIELDS_COL = "_fields"
 
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the split fields of each line as an array column."""
-    return lines.withColumn(FIELDS_COL, split_fields(F.col(line_col)))
+    """Add the split fields of each line as an array column.
+
+    The array is emitted by a one-row generator (``inline`` of a one-element array). A
+    filter on a parsed field then stays above the split: Catalyst cannot push it below a
+    generator's output, whereas through a plain projection it would inline the split into
+    every predicate and split each line once per predicate plus once more for the output
+    (three times slower on filtered reports). Filters on the other input columns, such as
+    the file name, are still pushed down to the scan.
+    """
+    split = F.struct(split_fields(F.col(line_col)).alias(FIELDS_COL))
+    return lines.select("*", F.inline(F.array(split)))
 
 
 def positional_columns(fields: list[Field], number_kind=lambda name: "double",

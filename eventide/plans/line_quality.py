@@ -7,10 +7,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.fields import (
-    DECIMAL_TOKEN, INTEGER_TOKEN, field, split_fields,
-)
-from eventide.operators.parse import FIELDS_COL, flat_events, read_events_flat
+from eventide.functions.fields import DECIMAL_TOKEN, INTEGER_TOKEN, field
+from eventide.operators.parse import FIELDS_COL, flat_events, read_events_flat, with_fields
 from eventide.operators.schema import (
     EVENT_FLAT, Field, flat_number_kind, load_positional_schema,
 )
@@ -119,8 +117,7 @@ def line_problem(fields: list[Field], max_fields: int | None = None) -> Column:
 
 def classify_lines(lines: DataFrame, fields: list[Field]) -> DataFrame:
     """Lines with the split fields and a ``reason`` column (NULL for a good line)."""
-    with_f = lines.withColumn(FIELDS_COL, split_fields(F.col("line")))
-    return with_f.withColumn("reason", line_problem(fields))
+    return with_fields(lines).withColumn("reason", line_problem(fields))
 
 
 def quarantine_malformed(lines: DataFrame, specs: DataFrame, events_path: str,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.fields import DECIMAL_TOKEN, field, float_or_zero, split_fields
+from eventide.functions.fields import DECIMAL_TOKEN, field, float_or_zero
+from eventide.operators.parse import FIELDS_COL, with_fields
 from eventide.operators.sequence import number_rows
 from eventide.plans.events import count_rows, count_when, event_lines, flat_event_table, present
 from eventide.plans.flat_events_sql import with_flat_events
@@ -72,11 +73,10 @@ def nested_vs_flat_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     The flat reader skips a blank or malformed tone; the nested reader counts it as 0.0 and
     reads the tone as a 32-bit float. Both come from one split of each line.
     """
-    f = split_fields(F.col("line"))
-    fields = event_lines(spark, data_dir).select(f.alias("f"))
-    token = field(F.col("f"), 34)
+    fields = with_fields(event_lines(spark, data_dir))
+    token = field(F.col(FIELDS_COL), 34)
     per_line = fields.select(
-        F.coalesce(field(F.col("f"), 28), F.lit("")).alias("EventRootCode"),
+        F.coalesce(field(F.col(FIELDS_COL), 28), F.lit("")).alias("EventRootCode"),
         F.when(token.rlike(DECIMAL_TOKEN), token.try_cast("double")).alias("flat_tone"),
         float_or_zero(token).cast("double").alias("nested_tone"))
     return per_line.groupBy("EventRootCode").agg(
