@@ -93,3 +93,22 @@ MOST_MENTIONED_EVENTS_SQL = with_flat_events(
     "SELECT * FROM (SELECT EventId, max(NumMentions) AS mentions, "
     "CAST(rank() OVER (ORDER BY max(NumMentions) DESC) AS INTEGER) AS rank FROM flat_events "
     "WHERE EventId IS NOT NULL AND NumMentions IS NOT NULL GROUP BY EventId) WHERE rank <= 20")
+
+
+def actor_pair_tone_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly events and average tone and Goldstein score per ordered pair of actor
+    countries, to follow how relations between two countries warm or cool over time."""
+    flat = (flat_event_table(spark, data_dir)
+            .filter(F.col("Year").isNotNull() & present("Actor1CountryCode")
+                    & present("Actor2CountryCode")))
+    return flat.groupBy("Year", "Actor1CountryCode", "Actor2CountryCode").agg(
+        count_rows().alias("events"),
+        F.avg("AvgTone").alias("avg_tone"),
+        F.avg("GoldsteinScale").alias("avg_goldstein"))
+
+
+ACTOR_PAIR_TONE_TREND_SQL = with_flat_events(
+    "SELECT Year, Actor1CountryCode, Actor2CountryCode, count(*) AS events, "
+    "avg(AvgTone) AS avg_tone, avg(GoldsteinScale) AS avg_goldstein FROM flat_events "
+    "WHERE Year IS NOT NULL AND Actor1CountryCode <> '' AND Actor2CountryCode <> '' "
+    "GROUP BY Year, Actor1CountryCode, Actor2CountryCode")

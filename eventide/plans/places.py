@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.text import nfc, url_host
+from eventide.functions.text import name_key, nfc, url_host
 from eventide.operators.topk import top_k_with_ties
 from eventide.plans.events import count_rows, flat_event_table, present
 from eventide.plans.flat_events_sql import with_flat_events
@@ -87,3 +87,43 @@ def approx_top_locations(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
                               "events")
              .groupBy("ActionGeo_FullName").agg(F.sum("events").cast("bigint").alias("events")))
     return names.orderBy(F.col("events").desc(), "ActionGeo_FullName").limit(k)
+
+
+def place_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action place names written in more than one way (case, white space, Unicode form):
+    the normalized name, how many raw spellings map to it, the spellings themselves and
+    the events they carry.
+
+    Spellings are counted on the JVM first; only distinct spellings are normalized in
+    Python, and the spelling list of one name is bounded by the ways it is written.
+    """
+    flat = flat_event_table(spark, data_dir).filter(present("ActionGeo_FullName"))
+    spellings = flat.groupBy("ActionGeo_FullName").agg(count_rows().alias("events"))
+    keyed = spellings.withColumn("name", name_key(F.col("ActionGeo_FullName")))
+    return (keyed.filter(F.col("name") != "")
+            .groupBy("name")
+            .agg(F.count(F.lit(1)).alias("spellings"),
+                 F.sort_array(F.collect_list("ActionGeo_FullName")).alias("variants"),
+                 F.sum("events").cast("bigint").alias("events"))
+            .filter(F.col("spellings") > 1))
+
+
+def source_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per news source host: first and last event day, events, and the host's share of
+    all events that carry a source URL."""
+    flat = flat_event_table(spark, data_dir).filter(present("SOURCEURL"))
+    hosts = (flat.select(url_host(F.col("SOURCEURL")).alias("host"), "Day")
+             .filter(F.col("host").isNotNull()))
+    total = hosts.agg(count_rows()).scalar()
+    return (hosts.groupBy("host")
+            .agg(F.min("Day").alias("first_day"), F.max("Day").alias("last_day"),
+                 count_rows().alias("events"))
+            .withColumn("share", F.col("events") / total))
+
+
+SOURCE_HOST_ACTIVITY_SQL = with_flat_events(
+    "SELECT host, min(Day) AS first_day, max(Day) AS last_day, count(*) AS events, "
+    "count(*) / sum(count(*)) OVER () AS share FROM ("
+    " SELECT lower(regexp_extract(substr(SOURCEURL, strpos(SOURCEURL, '://') + 3), '^[^/?#]*'))"
+    " AS host, Day FROM flat_events WHERE SOURCEURL <> '' AND strpos(SOURCEURL, '://') > 0)"
+    " GROUP BY host")

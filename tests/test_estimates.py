@@ -92,6 +92,23 @@ def test_actor_name_counts_match_python(spark, data_root, folder):
     assert got == expect
 
 
+def test_place_name_variants_match_python(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    got = {r.name: (r.spellings, tuple(r.variants), r.events)
+           for r in places.place_name_variants(spark, data_dir).collect()}
+    _, rows = duckdb_rows(data_dir, with_flat_events(
+        "SELECT ActionGeo_FullName FROM flat_events WHERE ActionGeo_FullName <> ''"))
+    counts = Counter(r[0] for r in rows)
+    by_key: dict = {}
+    for raw, n in counts.items():
+        key = _name_key(raw)
+        if key:
+            by_key.setdefault(key, []).append((raw, n))
+    expect = {k: (len(v), tuple(sorted(s for s, _ in v)), sum(n for _, n in v))
+              for k, v in by_key.items() if len(v) > 1}
+    assert got == expect
+
+
 def test_top_locations_are_the_exact_top(spark, mid_dir):
     got = [(r.ActionGeo_FullName, r.events)
            for r in places.approx_top_locations(spark, mid_dir).collect()]
