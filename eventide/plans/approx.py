@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans.events import count_rows, flat_event_table, present
+from eventide.operators.parse import flat_events
+from eventide.plans.events import count_rows, field_specs, flat_event_table, present
+from eventide.sources.tables import read_table
 
 
 def approx_distinct_actors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -36,6 +38,10 @@ def approx_tone_quantiles(spark: SparkSession, data_dir: str,
 def sample_events(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                   seed: int = 20130203) -> DataFrame:
     """A reproducible random sample of parsed events: each row kept independently with
-    probability ``fraction``. The same seed over the same input gives the same rows."""
-    return flat_event_table(spark, data_dir).sample(withReplacement=False, fraction=fraction,
-                                                    seed=seed)
+    probability ``fraction``. The same seed over the same input gives the same rows.
+
+    Lines are sampled before they are parsed, so only the kept lines pay for parsing.
+    """
+    lines = read_table(spark, data_dir, "event_lines").sample(
+        withReplacement=False, fraction=fraction, seed=seed)
+    return flat_events(lines, field_specs(spark, data_dir))

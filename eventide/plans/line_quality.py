@@ -54,10 +54,11 @@ def file_year(file_name: Column) -> Column:
 
 def file_volume_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per event file and each file's share of all lines, to spot files that dominate
-    a load. The grand total is a scalar subquery, so no window spans all files."""
+    a load. The grand total is a scalar subquery over the per-file rows (reusing their
+    shuffle), so no window spans all files."""
     lines = event_lines(spark, data_dir)
-    total = lines.agg(count_rows()).scalar()
     per_file = lines.groupBy("file_name").agg(count_rows().alias("lines"))
+    total = per_file.agg(F.sum("lines")).scalar()
     return per_file.select("file_name", file_year(F.col("file_name")).alias("year"),
                            F.col("file_name").endswith(".gz").alias("compressed"),
                            "lines", (F.col("lines") / total).alias("share"))
@@ -177,10 +178,15 @@ MALFORMED_LINE_QUARANTINE_SQL = _malformed_sql()
 
 def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids carried by two or more distinct raw lines (later updates or re-issues),
-    with the number of versions and rows and the first and last date added."""
+    with the number of versions and rows and the first and last date added.
+
+    Distinct lines are counted by their SHA-256 digest, so the shuffle that counts versions
+    carries 32 bytes per line instead of the whole line.
+    """
     flat = flat_event_table(spark, data_dir, keep=["line"]).filter(F.col("EventId").isNotNull())
+    digest = F.unhex(F.sha2(F.col("line"), 256))
     return (flat.groupBy("EventId")
-            .agg(F.countDistinct("line").alias("versions"), count_rows().alias("rows"),
+            .agg(F.countDistinct(digest).alias("versions"), count_rows().alias("rows"),
                  F.min("DATEADDED").alias("first_added"), F.max("DATEADDED").alias("last_added"))
             .filter(F.col("versions") >= 2))
 

@@ -6,6 +6,7 @@ partitions; only model parameters (a few hundred numbers) reach the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -75,7 +76,8 @@ def event_location_clusters(spark: SparkSession, data_dir: str, k: int = 12,
     k-means (k-means|| initialization) and label every placed event with its cluster.
 
     Returns one row per event with a valid action place: event id, place, cluster id, the
-    cluster's center and its number of events. The centers (k rows) are broadcast.
+    cluster's center and its number of events. The parsed points are persisted for the
+    training passes and the labelling; the centers (k rows) are broadcast.
     """
     flat = flat_event_table(spark, data_dir)
     placed = flat.filter(F.col("ActionGeo_Lat").between(-90, 90)
@@ -85,6 +87,7 @@ def event_location_clusters(spark: SparkSession, data_dir: str, k: int = 12,
                              outputCol="features").transform(
         placed.select("EventId", "ActionGeo_FullName", "ActionGeo_CountryCode",
                       "ActionGeo_Lat", "ActionGeo_Long"))
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
     labelled = model.transform(points).drop("features")
     centers = spark.createDataFrame(

@@ -31,8 +31,11 @@ def import_events_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """The first ``n`` parsed nested records, in no requested order, to check by eye."""
-    return read_events_nested(event_lines(spark, data_dir)).limit(n)
+    """The first ``n`` parsed nested records, in no requested order, to check by eye.
+
+    The limit is applied to the raw scan, so only ``n`` lines are read and parsed.
+    """
+    return read_events_nested(read_table(spark, data_dir, "event_lines").limit(n))
 
 
 def select_nested(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,11 +114,12 @@ def source_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = flat_event_table(spark, data_dir).filter(present("SOURCEURL"))
     hosts = (flat.select(url_host(F.col("SOURCEURL")).alias("host"), "Day")
              .filter(F.col("host").isNotNull()))
-    total = hosts.agg(count_rows()).scalar()
-    return (hosts.groupBy("host")
-            .agg(F.min("Day").alias("first_day"), F.max("Day").alias("last_day"),
-                 count_rows().alias("events"))
-            .withColumn("share", F.col("events") / total))
+    per_host = hosts.groupBy("host").agg(F.min("Day").alias("first_day"),
+                                         F.max("Day").alias("last_day"),
+                                         count_rows().alias("events"))
+    # The total is a scalar subquery over the per-host rows, so it reuses their shuffle.
+    total = per_host.agg(F.sum("events")).scalar()
+    return per_host.withColumn("share", F.col("events") / total)
 
 
 SOURCE_HOST_ACTIVITY_SQL = with_flat_events(
