@@ -8,7 +8,7 @@ import os
 import pytest
 
 from eventide.plans import (
-    actors, formats, line_quality, loading, nested, places, timing, tone, volume,
+    actors, conversions, formats, line_quality, loading, nested, places, timing, tone, volume,
 )
 from tests.oracle import assert_same_rows
 
@@ -32,6 +32,12 @@ CHECKED = [
     (nested, "import_events_nested"), (nested, "select_nested"),
     (formats, "convert_events_to_parquet"), (formats, "schema_validation"),
     (formats, "sql_query"), (loading, "union_all"), (loading, "append_new_events"),
+    (conversions, "split_fields"), (conversions, "number_or_null"),
+    (conversions, "string_or_empty"), (conversions, "int_or_zero"),
+    (conversions, "float_or_zero"), (conversions, "byte_or_zero"),
+    (conversions, "actor_struct"), (conversions, "geo_struct"),
+    (conversions, "read_events_flat"), (conversions, "read_events_nested"),
+    (conversions, "count_rows"), (conversions, "cache_table"),
 ]
 
 
