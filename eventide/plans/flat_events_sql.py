@@ -41,7 +41,7 @@ _INT_RE = "[+-]?[0-9]+"
 _DEC_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
-def _flat_column(i: int, name: str, kind: str) -> str:
+def flat_column_sql(i: int, name: str, kind: str) -> str:
     cell = f"f[{i + 1}]"
     if kind == "string":
         return f'{cell} AS "{name}"'
@@ -60,7 +60,7 @@ SPLIT_LINES_SQL = (
 
 FLAT_EVENTS_SQL = (
     SPLIT_LINES_SQL + ", flat_events AS (SELECT file_name, line, "
-    + ", ".join(_flat_column(i, n, k) for i, (n, k) in enumerate(EVENT_FLAT_LAYOUT))
+    + ", ".join(flat_column_sql(i, n, k) for i, (n, k) in enumerate(EVENT_FLAT_LAYOUT))
     + " FROM split_lines)"
 )
 
