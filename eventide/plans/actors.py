@@ -112,3 +112,38 @@ ACTOR_PAIR_TONE_TREND_SQL = with_flat_events(
     "avg(AvgTone) AS avg_tone, avg(GoldsteinScale) AS avg_goldstein FROM flat_events "
     "WHERE Year IS NOT NULL AND Actor1CountryCode <> '' AND Actor2CountryCode <> '' "
     "GROUP BY Year, Actor1CountryCode, Actor2CountryCode")
+
+
+def event_code_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one root event code is followed by another on the next event day between
+    the same ordered pair of actor countries: a matrix of escalation and de-escalation.
+
+    Each (pair, day) is first reduced to its distinct root codes, so the join of a day with
+    the next one pairs at most as many codes as the code vocabulary holds, however many
+    events a busy pair has. ``transitions`` counts (pair, day) occurrences of the step.
+    """
+    flat = flat_event_table(spark, data_dir)
+    day = F.when(F.col("Day").cast("string").rlike("^[0-9]{8}$"),
+                 F.try_to_date(F.col("Day").cast("string"), "yyyyMMdd"))
+    codes = (flat.filter(present("Actor1CountryCode") & present("Actor2CountryCode")
+                         & present("EventRootCode"))
+             .select("Actor1CountryCode", "Actor2CountryCode", day.alias("d"),
+                     "EventRootCode")
+             .filter(F.col("d").isNotNull()).distinct())
+    today = codes.select("Actor1CountryCode", "Actor2CountryCode", "d",
+                         F.col("EventRootCode").alias("from_code"))
+    tomorrow = codes.select("Actor1CountryCode", "Actor2CountryCode",
+                            F.date_sub("d", 1).alias("d"),
+                            F.col("EventRootCode").alias("to_code"))
+    steps = today.join(tomorrow, ["Actor1CountryCode", "Actor2CountryCode", "d"])
+    return steps.groupBy("from_code", "to_code").agg(count_rows().alias("transitions"))
+
+
+EVENT_CODE_TRANSITIONS_SQL = with_flat_events(
+    ", codes AS (SELECT DISTINCT Actor1CountryCode AS a, Actor2CountryCode AS b, "
+    "try_strptime(CAST(Day AS VARCHAR), '%Y%m%d')::DATE AS d, EventRootCode AS c "
+    "FROM flat_events WHERE Actor1CountryCode <> '' AND Actor2CountryCode <> '' "
+    "AND EventRootCode <> '' AND regexp_full_match(CAST(Day AS VARCHAR), '[0-9]{8}') "
+    "AND try_strptime(CAST(Day AS VARCHAR), '%Y%m%d') IS NOT NULL) "
+    "SELECT x.c AS from_code, y.c AS to_code, count(*) AS transitions FROM codes x "
+    "JOIN codes y ON x.a = y.a AND x.b = y.b AND y.d = x.d + 1 GROUP BY 1, 2")
