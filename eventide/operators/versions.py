@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.sources.storage import exists, list_names
+from eventide.sources.storage import OWNER_MARKER, exists, list_names, mark_output, read_text
 
 PREFIX = "v"
+KIND = "versioned-table"
 
 
 def _number(name: str) -> int | None:
@@ -41,8 +42,18 @@ def latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def commit(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version and return its number."""
+    """Write ``df`` as the next version and return its number.
+
+    The table root is marked as a versioned table on first use; a root holding anything
+    else is refused. Complete versions are never rewritten; only an incomplete folder left
+    by a failed commit of this table (no ``_SUCCESS``) is replaced.
+    """
+    if not exists(root):
+        mark_output(root, KIND)
+    elif read_text(f"{root.rstrip('/')}/{OWNER_MARKER}") != KIND:
+        raise FileExistsError(f"{root} is not a versioned table of this library")
     vs = versions(root)
     n = (vs[-1] + 1) if vs else 1
-    df.write.mode("overwrite").parquet(version_path(root, n))
+    path = version_path(root, n)
+    df.write.mode("overwrite" if exists(path) else "errorifexists").parquet(path)
     return n

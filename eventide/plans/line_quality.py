@@ -17,6 +17,7 @@ from eventide.plans.events import (
 )
 from eventide.plans.flat_events_sql import EVENT_FLAT_LAYOUT, SPLIT_LINES_SQL, with_flat_events
 from eventide.session import scratch_dir
+from eventide.sources.storage import write_owned
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +125,8 @@ def classify_lines(lines: DataFrame, fields: list[Field]) -> DataFrame:
 def quarantine_malformed(lines: DataFrame, specs: DataFrame, events_path: str,
                          quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write well-formed lines, flat-parsed, to ``events_path`` and the malformed ones with
-    their reason to ``quarantine_path`` (both Parquet, overwritten). Returns both tables
-    read back from storage.
+    their reason to ``quarantine_path`` (both Parquet; a rerun replaces what this job wrote
+    before). Returns both tables read back from storage.
 
     The classified lines are persisted so that the input is scanned once for both writes;
     a lost block is recomputed from the source.
@@ -134,12 +135,14 @@ def quarantine_malformed(lines: DataFrame, specs: DataFrame, events_path: str,
     fields = load_positional_schema(specs, EVENT_FLAT)
     classified = classify_lines(lines, fields).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = classified.filter(F.col("reason").isNull()).drop("reason", FIELDS_COL)
-        read_events_flat(good, fields, keep=["file_name"]).write.mode("overwrite").parquet(
-            events_path)
-        (classified.filter(F.col("reason").isNotNull())
-         .select("file_name", "line", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+        good = read_events_flat(classified.filter(F.col("reason").isNull())
+                                .drop("reason", FIELDS_COL), fields, keep=["file_name"])
+        bad = classified.filter(F.col("reason").isNotNull()).select("file_name", "line",
+                                                                     "reason")
+        write_owned(lambda mode: good.write.mode(mode).parquet(events_path), events_path,
+                    "well-formed-events")
+        write_owned(lambda mode: bad.write.mode(mode).parquet(quarantine_path),
+                    quarantine_path, "malformed-lines")
     finally:
         classified.unpersist()
     return spark.read.parquet(events_path), spark.read.parquet(quarantine_path)

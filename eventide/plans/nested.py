@@ -10,6 +10,7 @@ from eventide.operators.parse import read_events_nested
 from eventide.operators.schema import NESTED_EVENT_TYPE
 from eventide.plans.events import event_lines
 from eventide.session import scratch_dir
+from eventide.sources.storage import write_owned
 from eventide.sources.tables import read_table
 
 NESTED_COLUMNS = [f.name for f in NESTED_EVENT_TYPE.fields]
@@ -113,7 +114,8 @@ def merge_into_versioned(spark: SparkSession, table_root: str, base: DataFrame,
     current = versions.latest(spark, table_root)
     target = base if current is None else current
     merged, quarantine = merge_updates(target, source)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    write_owned(lambda mode: quarantine.write.mode(mode).parquet(quarantine_path),
+                quarantine_path, "merge-quarantine")
     n = versions.commit(merged, table_root)
     return spark.read.parquet(versions.version_path(table_root, n))
 

@@ -31,3 +31,57 @@ def exists(path: str) -> bool:
     from pyarrow import fs as pafs
     filesystem, inner = _fs(path)
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+
+
+def write_text(path: str, text: str) -> None:
+    """Write a small text file (markers), creating parent folders."""
+    if is_local_path(path):
+        p = local_path(path)
+        os.makedirs(os.path.dirname(p), exist_ok=True)
+        with open(p, "w", encoding="utf-8") as fh:
+            fh.write(text)
+        return
+    filesystem, inner = _fs(path)
+    filesystem.create_dir(os.path.dirname(inner), recursive=True)
+    with filesystem.open_output_stream(inner) as fh:
+        fh.write(text.encode("utf-8"))
+
+
+def read_text(path: str) -> str | None:
+    if not exists(path):
+        return None
+    if is_local_path(path):
+        with open(local_path(path), encoding="utf-8") as fh:
+            return fh.read()
+    filesystem, inner = _fs(path)
+    with filesystem.open_input_stream(inner) as fh:
+        return fh.read().decode("utf-8")
+
+
+OWNER_MARKER = "_WRITTEN_BY_EVENTIDE"
+
+
+def output_mode(path: str, kind: str) -> str:
+    """Save mode for writing ``kind`` output to ``path`` without touching foreign data.
+
+    A missing folder is written fresh. A folder that this library wrote before for the
+    same kind of output (it carries the marker) is replaced, so reruns overwrite their own
+    copy. Any other existing folder is refused.
+    """
+    if not exists(path):
+        return "errorifexists"
+    if read_text(f"{path.rstrip('/')}/{OWNER_MARKER}") == kind:
+        return "overwrite"
+    raise FileExistsError(f"{path} exists and was not written by this library as {kind}")
+
+
+def mark_output(path: str, kind: str) -> None:
+    """Mark a folder as written by this library for ``kind`` output."""
+    write_text(f"{path.rstrip('/')}/{OWNER_MARKER}", kind)
+
+
+def write_owned(writer, path: str, kind: str) -> None:
+    """Run ``writer(mode)`` (a DataFrame writer call) under ``output_mode`` and mark the
+    folder afterwards."""
+    writer(output_mode(path, kind))
+    mark_output(path, kind)

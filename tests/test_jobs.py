@@ -140,7 +140,7 @@ def test_archive_inventory_and_restartable_repack(spark, tmp_out, specs):
                      ("landing/b0/200001.zip", "200001.csv", 2000, "y")]
     archives.repack(spark, listing, out)
     assert sorted(tuple(r) for r in archives.read_repacked(spark, out).collect()) == first
-    quarantined = [r.path for r in spark.read.parquet(out + "/_quarantine").collect()]
+    quarantined = [r.path for r in archives.read_quarantine(spark, out).collect()]
     assert quarantined == ["landing/b0/1996.zip"]
     loaded = {r.line for r in scan_year_range(spark, out + "/", 1995, 1995).collect()}
     assert loaded == {"a\tb", "c"}
@@ -230,3 +230,21 @@ def test_weekly_windows_start_on_epoch_multiples(spark, tmp_out, specs):
                                     os.path.join(tmp_out, "wc")).collect()
     got = sorted((str(r.week_start), r.events, r.avg_tone) for r in rows)
     assert got == [("2013-02-07", 2, 2.0), ("2013-02-14", 1, None)]
+
+
+def test_writers_refuse_foreign_folders(spark, tmp_out, specs):
+    from eventide.plans.formats import save_flat_parquet
+    from eventide.operators.parse import flat_events
+    foreign = os.path.join(tmp_out, "someone_elses")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as fh:
+        fh.write("not ours")  # made-up file standing for a user's data
+    flat = flat_events(spark.createDataFrame([(event_line(1, 19990101),)], "line string"),
+                       specs)
+    with pytest.raises(FileExistsError):
+        save_flat_parquet(flat, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    ours = os.path.join(tmp_out, "copy")
+    save_flat_parquet(flat, ours)
+    save_flat_parquet(flat, ours)
+    assert spark.read.parquet(ours).count() == 1
