@@ -133,3 +133,21 @@ def test_actor_communities_match_search(spark, data_dir):
         for x in seen:
             expect[x] = (root, len(seen))
     assert got == expect
+
+
+def test_merge_winners_match_reference_ranking(spark, data_dir):
+    """Ties between equal keys may keep either row, but the winning event id, date added
+    and mention count are fully determined by the ranking."""
+    got = sorted((r.EventId, r.DateAdded, r.NumMentions)
+                 for r in nested.merge_event_updates(spark, data_dir)
+                 .select("EventId", "DateAdded", "NumMentions").collect())
+    sql = (
+        "WITH src AS (SELECT CAST(EventId AS BIGINT) AS EventId, DateAdded, NumMentions, "
+        f"1 AS s FROM ({nested.IMPORT_EVENTS_NESTED_SQL}) WHERE EventId <> 0), "
+        "tgt AS (SELECT EventId, DateAdded, NumMentions, 0 AS s FROM event_archive), "
+        "ranked AS (SELECT *, row_number() OVER (PARTITION BY EventId ORDER BY "
+        "CASE WHEN DateAdded <> '' THEN TRY_CAST(DateAdded AS BIGINT) END DESC NULLS LAST, "
+        "s DESC, NumMentions DESC) AS rn FROM (SELECT * FROM src UNION ALL SELECT * FROM tgt)) "
+        "SELECT EventId, DateAdded, NumMentions FROM ranked WHERE rn = 1")
+    _, expect = duckdb_rows(data_dir, sql)
+    assert got == sorted(expect)
