@@ -20,13 +20,18 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 200, check_every: int = 5) -> DataFrame:
+             max_iter: int = 300, check_every: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
     ``edges``: ``src, dst, weight`` (no self loops needed); ``nodes``: ``node``. Rank flows
     along out-edges in proportion to weight; a node without out-edges spreads its rank
-    uniformly; teleport is uniform. Ranks sum to 1. Iterates until the L1 change is below
-    ``tol`` (checked every ``check_every`` iterations) or ``max_iter``.
+    uniformly; teleport is uniform. Ranks sum to 1.
+
+    Because dangling rank is spread with the same uniform distribution as the teleport, the
+    ranks are the normalized solution of ``x = (1 - d)/N + d * P^T x`` in which dangling
+    nodes simply lose their rank. Each iteration is therefore one join and one aggregation
+    with no global sum; the single normalization happens at the end. Iterates until the L1
+    change is below ``tol`` (checked every ``check_every`` iterations) or ``max_iter``.
     """
     nodes = _checkpoint(nodes.select("node").distinct())
     n = nodes.count()
@@ -35,28 +40,24 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = _checkpoint(edges.join(out_w, "src")
                         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
-    has_out = links.select(F.col("src").alias("node")).distinct()
-    dangling_nodes = _checkpoint(nodes.join(has_out, "node", "left_anti"))
-    ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
+    base = (1.0 - damping) / n
+    x = _checkpoint(nodes.withColumn("x", F.lit(1.0 / n)))
     for i in range(1, max_iter + 1):
-        dangling = (dangling_nodes.join(ranks, "node")
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar())
-        flow = (ranks.join(links, ranks.node == links.src)
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        new = (nodes.join(flow, nodes.node == flow.dst, "left")
-               .select("node", (F.lit((1.0 - damping) / n)
-                                + damping * (F.coalesce(F.col("_in"), F.lit(0.0))
-                                             + dangling / n)).alias("rank")))
-        new = _checkpoint(new)
-        if i % check_every == 0 or i == max_iter:
-            delta = (new.alias("a").join(ranks.alias("b"), "node")
-                     .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
-            ranks = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new
-    return ranks
+        flow = (x.join(links, x.node == links.src)
+                .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("_in")))
+        new = _checkpoint(nodes.join(flow, nodes.node == flow.dst, "left")
+                          .select("node", (F.lit(base) + damping
+                                           * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x")))
+        converged = False
+        if i % check_every == 0:
+            delta = (new.alias("a").join(x.alias("b"), "node")
+                     .agg(F.sum(F.abs(F.col("a.x") - F.col("b.x")))).first()[0])
+            converged = delta is not None and delta < tol
+        x = new
+        if converged:
+            break
+    total = x.agg(F.sum("x")).scalar()
+    return x.select("node", (F.col("x") / total).alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
