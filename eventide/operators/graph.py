@@ -74,7 +74,11 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     e = _checkpoint(e)
     for _ in range(max_iter):
         nxt = _checkpoint(_small_star(_checkpoint(_large_star(e))))
-        changed = (nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count())
+        # Both edge sets are distinct, so they are equal when a full outer join on the edge
+        # finds no edge on one side only: one job instead of two set differences.
+        joined = (nxt.withColumn("_n", F.lit(1))
+                  .join(e.withColumn("_e", F.lit(1)), ["u", "v"], "full_outer"))
+        changed = joined.filter(F.col("_n").isNull() | F.col("_e").isNull()).limit(1).count()
         e = nxt
         if changed == 0:
             break

@@ -135,3 +135,18 @@ def test_readers_keep_one_row_per_line(spark, lines):
     nested = read_events_nested(df).collect()
     assert len(nested) == len(lines)
     assert all(_all_leaves_present(r) for r in nested)
+
+
+def test_flat_table_has_the_declared_columns_and_types(spark, small_dir):
+    from eventide.plans.events import flat_event_table
+    from eventide.plans.flat_events_sql import EVENT_FLAT_LAYOUT
+    schema = flat_event_table(spark, small_dir).schema
+    assert [(f.name, f.dataType.simpleString()) for f in schema.fields] == EVENT_FLAT_LAYOUT
+
+
+def test_nested_table_has_the_declared_type(spark):
+    from eventide.operators.schema import NESTED_EVENT_TYPE
+    df = spark.createDataFrame([("1\t2",)], "line string")
+    got = read_events_nested(df).schema
+    assert [(f.name, f.dataType.simpleString()) for f in got.fields] == \
+        [(f.name, f.dataType.simpleString()) for f in NESTED_EVENT_TYPE.fields]
