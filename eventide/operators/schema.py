@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.fields import ACTOR_FIELDS, GEO_FIELDS
+from eventide.functions.fields import ACTOR_FIELDS
 
 # Largest schema we accept; a schema is metadata, never data.
 MAX_SCHEMA_FIELDS = 10_000

@@ -15,7 +15,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.parse import read_events_nested
-from eventide.operators.schema import Field
 from eventide.plans import archives
 from eventide.plans.line_quality import classify_lines, latest_versions
 from eventide.plans.loading import append_to_table, load_events, register_table
