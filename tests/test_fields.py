@@ -86,8 +86,8 @@ def test_generic_reader_edge_cases(spark):
     ]
 
 
-# Three lines rebuilt from a published nested print-out of the first 1979 events
-# ('|' stands for a tab).
+# Three made-up lines in the event layout ('|' stands for a tab): an all-empty first actor,
+# codes with leading zeros, a negative score and defaulted coordinates.
 GOLDEN = [
     "0|19790101|197901|1979|1979.0027|||||||||||AFR|AFRICA|AFR||||||||1|040|040|04|1|1.0|9|1|9|"
     "5.5263157|0|||||||0|||||||0|||||||20130203",
