@@ -12,6 +12,7 @@ import os
 import zipfile
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from eventide.operators.parse import read_events_nested
@@ -247,3 +248,25 @@ def test_writers_refuse_foreign_folders(spark, tmp_out, specs):
     save_flat_parquet(flat, ours)
     save_flat_parquet(flat, ours)
     assert spark.read.parquet(ours).count() == 1
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["", "20130101", "20130202"]),
+                          st.integers(0, 3)), min_size=1, max_size=12),
+       st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["", "20130101", "20130202"]),
+                          st.integers(0, 3)), min_size=1, max_size=12))
+def test_merge_twice_changes_nothing(spark, target_rows, source_rows):
+    """Made-up target and source rows: merging the same source into the merged table gives
+    the merged table again, and every id of either side except 0 from the source appears
+    once."""
+    target = _nested(spark, [event_line(i, 19990101, m, a) for i, a, m in target_rows])
+    source = _nested(spark, [event_line(i, 19990101, m, a) for i, a, m in source_rows])
+    once, _ = merge_updates(target, source)
+    twice, _ = merge_updates(once, source)
+    rows_once = sorted(tuple(r) for r in once.select("EventId", "DateAdded", "NumMentions")
+                       .collect())
+    rows_twice = sorted(tuple(r) for r in twice.select("EventId", "DateAdded", "NumMentions")
+                        .collect())
+    assert rows_once == rows_twice
+    ids = sorted(r[0] for r in rows_once)
+    assert ids == sorted({i for i, _, _ in target_rows} | {i for i, _, _ in source_rows if i})
