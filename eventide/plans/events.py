@@ -31,9 +31,24 @@ def field_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "field_specs")
 
 
+# Session setting naming a Parquet copy of the flat events (as written by
+# ``convert_events_to_parquet``); when set, flat-event reports read it instead of parsing.
+FLAT_COPY_CONF = "eventide.flatEvents.path"
+
+
 def flat_event_table(spark: SparkSession, data_dir: str,
                      keep: list[str] | None = None) -> DataFrame:
-    """Flat parse of every event line; repeated lines count every time."""
+    """Flat parse of every event line; repeated lines count every time.
+
+    When the session names a saved flat copy in ``eventide.flatEvents.path``, reports read
+    that copy instead: each then scans only the columns it uses and prunes whole years,
+    rather than splitting every raw line again. Requests that need the raw line or file
+    name (``keep``) always parse the lines.
+    """
+    copy = spark.conf.get(FLAT_COPY_CONF, None)
+    if copy and not keep:
+        from eventide.plans.formats import read_flat_parquet
+        return read_flat_parquet(spark, copy, field_specs(spark, data_dir))
     return flat_events(event_lines(spark, data_dir), field_specs(spark, data_dir), keep=keep)
 
 
