@@ -80,6 +80,7 @@ def test_schema_validation_table(spark):
     assert [f.name for f in load_positional_schema(specs, "ok")] == ["a", "b"]
 
 
+# Made-up JSON texts for the test, valid and invalid.
 @pytest.mark.parametrize("text,valid", [
     ('{"a": 1}', True), (' {"a": [1, 2.5e3, null, true]} ', True), ("{}", True),
     ('{"a": NaN}', False), ('{"a": Infinity}', False), ('{"a": 007}', False),
@@ -92,6 +93,7 @@ def test_json_object_validation(text, valid):
 
 
 def test_pagerank_matches_power_iteration(spark):
+    # A made-up weighted graph with a dangling node (c has out-edges, e has none).
     edges = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0), ("d", "a", 1.0)]
     nodes = ["a", "b", "c", "d", "e"]
     e = spark.createDataFrame(edges, "src string, dst string, weight double")
