@@ -168,3 +168,20 @@ def test_top_k_never_sorts_everything(spark, small_dir):
     from eventide.plans import tone
     plan = _plan(tone.top_tone_events(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_python_normalizer_runs_after_pre_aggregation(spark, small_dir):
+    for df in (actors.actor_name_counts(spark, small_dir),
+               places.approx_top_locations(spark, small_dir)):
+        plan = _plan(df)
+        python_at = plan.index("ArrowEvalPython")
+        # The plan prints top-down: an aggregation below the Python step means Python sees
+        # distinct spellings, not events.
+        assert "HashAggregate" in plan[python_at:]
+
+
+def test_reports_aggregate_before_the_shuffle(spark, small_dir):
+    from eventide.plans import volume
+    plan = _plan(volume.events_per_year(spark, small_dir))
+    exchange_at = plan.index("Exchange hashpartitioning")
+    assert "partial_count" in plan[exchange_at:]
