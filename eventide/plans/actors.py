@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.dates import event_date, week_start
 from eventide.functions.text import name_key
 from eventide.operators.topk import top_k_with_ties
 from eventide.plans.events import count_rows, flat_event_table, present
@@ -147,3 +148,46 @@ EVENT_CODE_TRANSITIONS_SQL = with_flat_events(
     "AND try_strptime(CAST(Day AS VARCHAR), '%Y%m%d') IS NOT NULL) "
     "SELECT x.c AS from_code, y.c AS to_code, count(*) AS transitions FROM codes x "
     "JOIN codes y ON x.a = y.a AND x.b = y.b AND y.d = x.d + 1 GROUP BY 1, 2")
+
+
+def country_escalation_alerts(spark: SparkSession, data_dir: str, min_events: int = 5,
+                              min_lift: float = 0.25) -> DataFrame:
+    """Weeks in which the share of material-conflict events (quad class 4) between an
+    ordered pair of actor countries jumps above the pair's long-run share.
+
+    Weeks are 7-day windows starting on dates a multiple of 7 days after 1970-01-01, on
+    valid event dates. A week is flagged when it holds at least ``min_events`` events of
+    the pair and its conflict share exceeds the pair's share over all weeks by at least
+    ``min_lift``. Events are reduced to one row per pair and week before the per-pair
+    window, which then spans at most one row per calendar week.
+    """
+    flat = flat_event_table(spark, data_dir)
+    day = event_date(F.col("Day"))
+    pairs = ["Actor1CountryCode", "Actor2CountryCode"]
+    weekly = (flat.filter(present("Actor1CountryCode") & present("Actor2CountryCode"))
+              .select(*pairs, week_start(day).alias("week_start"), "QuadClass")
+              .filter(F.col("week_start").isNotNull())
+              .groupBy(*pairs, "week_start")
+              .agg(count_rows().alias("events"),
+                   F.count(F.when(F.col("QuadClass") == 4, 1)).alias("conflict_events")))
+    pair = Window.partitionBy(*pairs)
+    scored = weekly.select(
+        "*", (F.col("conflict_events") / F.col("events")).alias("share"),
+        (F.sum("conflict_events").over(pair) / F.sum("events").over(pair))
+        .alias("baseline_share"))
+    return (scored.withColumn("lift", F.col("share") - F.col("baseline_share"))
+            .filter((F.col("events") >= min_events) & (F.col("lift") >= min_lift)))
+
+
+COUNTRY_ESCALATION_ALERTS_SQL = with_flat_events(
+    ", weekly AS (SELECT Actor1CountryCode, Actor2CountryCode, DATE '1970-01-01' + "
+    "CAST(floor(date_diff('day', DATE '1970-01-01', d) / 7) * 7 AS INTEGER) AS week_start, "
+    "count(*) AS events, count(*) FILTER (WHERE QuadClass = 4) AS conflict_events FROM ("
+    " SELECT *, CASE WHEN regexp_full_match(CAST(Day AS VARCHAR), '[0-9]{8}') "
+    " THEN try_strptime(CAST(Day AS VARCHAR), '%Y%m%d')::DATE END AS d FROM flat_events "
+    " WHERE Actor1CountryCode <> '' AND Actor2CountryCode <> '') WHERE d IS NOT NULL "
+    "GROUP BY 1, 2, 3), scored AS (SELECT *, conflict_events / events AS share, "
+    "sum(conflict_events) OVER (PARTITION BY Actor1CountryCode, Actor2CountryCode) / "
+    "sum(events) OVER (PARTITION BY Actor1CountryCode, Actor2CountryCode) AS baseline_share "
+    "FROM weekly) SELECT *, share - baseline_share AS lift FROM scored "
+    "WHERE events >= 5 AND share - baseline_share >= 0.25")

@@ -22,7 +22,7 @@ CHECKED = [
     (actors, "country_pair_interactions"), (actors, "top_actor_pairs"),
     (actors, "actor_type_profile"), (actors, "most_mentioned_events"),
     (actors, "actor_pair_tone_trend"), (places, "source_host_activity"),
-    (actors, "event_code_transitions"),
+    (actors, "event_code_transitions"), (actors, "country_escalation_alerts"),
     (places, "geo_grid_counts"), (places, "action_country_top"),
     (places, "goldstein_monthly_trend"), (places, "source_host_counts"),
     (line_quality, "duplicate_lines"), (line_quality, "field_count_profile"),
