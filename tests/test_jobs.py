@@ -270,3 +270,11 @@ def test_merge_twice_changes_nothing(spark, target_rows, source_rows):
     assert rows_once == rows_twice
     ids = sorted(r[0] for r in rows_once)
     assert ids == sorted({i for i, _, _ in target_rows} | {i for i, _, _ in source_rows if i})
+
+
+def test_scan_text_ends_lines_at_any_terminator(spark, tmp_out):
+    path = os.path.join(tmp_out, "1999.csv")
+    with open(path, "wb") as fh:
+        fh.write(b"a\tb\nc\r\nd\re\n\nf")
+    got = [r.line for r in scan_text(spark, path).collect()]
+    assert got == ["a\tb", "c", "d", "e", "", "f"]
