@@ -38,6 +38,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job; returns the exit code."""
     parser = argparse.ArgumentParser(prog="eventide", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

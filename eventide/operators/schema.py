@@ -32,6 +32,8 @@ EVENT_FLAT_DOUBLE_FIELDS = frozenset([
 
 @dataclass(frozen=True)
 class Field:
+    """One field of a positional schema."""
+
     position: int
     name: str
     kind: str  # 'string' or 'number'
@@ -79,6 +81,7 @@ def load_positional_schema(field_specs: DataFrame, schema_name: str) -> list[Fie
 
 
 def read_field_specs(spark: SparkSession, path: str) -> DataFrame:
+    """Read a field-spec table stored as Parquet."""
     return spark.read.parquet(path)
 
 

@@ -32,6 +32,7 @@ def versions(root: str) -> list[int]:
 
 
 def version_path(root: str, n: int) -> str:
+    """Folder of version ``n`` of the table at ``root``."""
     return f"{root.rstrip('/')}/{PREFIX}{n:08d}"
 
 

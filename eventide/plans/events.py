@@ -28,6 +28,7 @@ def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positional schemas of the event layouts."""
     return read_table(spark, data_dir, "field_specs")
 
 
@@ -64,8 +65,10 @@ def present(c: str) -> Column:
 
 
 def count_rows() -> Column:
+    """Count of rows, NULLs included."""
     return F.count(F.lit(1))
 
 
 def count_when(cond: Column) -> Column:
+    """Count of rows for which ``cond`` is true."""
     return F.count(F.when(cond, F.lit(1)))

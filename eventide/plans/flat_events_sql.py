@@ -42,6 +42,7 @@ _DEC_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def flat_column_sql(i: int, name: str, kind: str) -> str:
+    """DuckDB expression typing field ``i`` of the split line as the flat reader does."""
     cell = f"f[{i + 1}]"
     if kind == "string":
         return f'{cell} AS "{name}"'

@@ -15,6 +15,7 @@ from eventide.sources.tables import read_table
 
 
 def query_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of timed benchmark runs."""
     return read_table(spark, data_dir, "query_runs")
 
 

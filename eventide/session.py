@@ -75,10 +75,12 @@ def local_path(path: str) -> str:
 
 
 def is_local_path(path: str) -> bool:
+    """True for a plain path or a ``file:`` URI."""
     return "://" not in path or path.startswith("file:")
 
 
 def ensure_dir(path: str) -> str:
+    """Create a local folder if it is missing; other storage needs no folders."""
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
     return path

@@ -1,0 +1 @@
+"""Readers and storage helpers: tables, text files, year ranges, zip archives."""

@@ -26,6 +26,7 @@ def list_names(path: str) -> list[str]:
 
 
 def exists(path: str) -> bool:
+    """Whether a file or folder exists."""
     if is_local_path(path):
         return os.path.exists(local_path(path))
     from pyarrow import fs as pafs
@@ -48,6 +49,7 @@ def write_text(path: str, text: str) -> None:
 
 
 def read_text(path: str) -> str | None:
+    """Contents of a small text file, or None when it is missing."""
     if not exists(path):
         return None
     if is_local_path(path):
