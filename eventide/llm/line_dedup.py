@@ -23,6 +23,7 @@ BLANKS = " \t\v\f\r"
 NO_ID = (1 << 63) - 1
 #: Characters after which a hopeless comparison ends.
 FIRST_LOOK = 12
+LETTERS = "eantoirshdlu"
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -40,9 +41,28 @@ def lines_of(documents: DataFrame) -> DataFrame:
             .withColumn("place", place.cast("decimal(38,0)")))
 
 
-def segment_keys(line: str, edits: int) -> Column:
-    """Hashes of the ``edits + 1`` segments of a line, followed by those of all substrings by
-    which it probes for lines of its own length or up to ``edits`` characters shorter."""
+def letter_counts(line: str) -> Column:
+    """How often some frequent letters occur in a line, modulo 32, 5 bits each. One edit changes
+    the counts by 2 in all at most, so they rule out most pairs before these are made."""
+    packed = F.lit(0).cast("long")
+    for letter in LETTERS:
+        n = F.length(line) - F.length(F.replace(F.col(line), F.lit(letter)))
+        packed = F.shiftleft(packed, 5).bitwiseOR(n.bitwiseAND(F.lit(31)).cast("long"))
+    return packed
+
+
+def letters_apart(a: str, b: str) -> Column:
+    """The least sum of differences that two packed letter counts allow."""
+    total = F.lit(0)
+    for i in range(len(LETTERS)):
+        up = (F.shiftright(a, 5 * i) - F.shiftright(b, 5 * i)).bitwiseAND(F.lit(31))
+        total = total + F.least(up, 32 - up)
+    return total
+
+
+def segment_keys(line: str, edits: int) -> tuple[Column, Column]:
+    """Hashes of the ``edits + 1`` segments of a line, and those of all substrings by which it
+    probes for lines of its own length or up to ``edits`` characters shorter."""
     length, parts = F.length(line), edits + 1
     own, probes = [], []
     for shorter in range(edits + 1):
@@ -59,7 +79,7 @@ def segment_keys(line: str, edits: int) -> Column:
                 probes.append(key)
                 if shorter == 0 and move == 0:
                     own.append(key)
-    return F.array(*own, *probes)
+    return F.array(*own), F.array(*probes)
 
 
 def let(value: Column, body) -> Column:
@@ -137,12 +157,14 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 def near_copies(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     """``id`` of every line that is at most ``edits`` away from a different line with an earlier
-    first place. ``distinct`` has the ``id`` and ``keys`` of each line once."""
-    own = edits + 1
-    index = distinct.select(F.col("id").alias("other"),
-                            F.explode(F.slice("keys", 1, own)).alias("key"))
-    probes = distinct.select("id", F.explode(F.slice("keys", own + 1, 1000)).alias("key"))
-    pairs = stored(probes.join(index, "key").where("id != other")
+    first place. ``distinct`` has the ``id``, ``line`` and ``letters`` of each line once."""
+    own, probing = segment_keys("line", edits)
+    index = distinct.select(F.col("id").alias("other"), F.col("letters").alias("other_letters"),
+                            F.explode(own).alias("key"))
+    probes = distinct.select("id", "letters", F.explode(probing).alias("key"))
+    close = letters_apart("letters", "other_letters") <= 2 * edits
+    pairs = stored(probes.join(index, (probes["key"] == index["key"])
+                               & (F.col("id") != F.col("other")) & close)
                    .select(F.least("id", "other").alias("id"),
                            F.greatest("id", "other").alias("other")).distinct(), "line-pairs")
     ids = stored(pairs.select("id").union(pairs.select("other")).distinct(), "line-ids")
@@ -150,7 +172,10 @@ def near_copies(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
                    .groupBy("id", "line").agg(F.min("place").alias("first")), "line-texts")
     others = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"),
                           F.col("first").alias("other_first"))
-    return (pairs.join(texts, "id").join(others, "other")
+    # The pairs are few but each takes long, so they are dealt out evenly.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (pairs.repartition(tasks, "id", "other")
+            .join(sent(texts), "id").join(sent(others), "other")
             .where(within_edits(F.col("line"), F.col("other_line"), edits))
             .select(F.when(F.col("first") > F.col("other_first"), F.col("id"))
                     .otherwise(F.col("other")).alias("id")).distinct())
@@ -170,9 +195,9 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS,
                                                      F.count(F.lit(1)).alias("n"))
                       .where("n > 1").select("id", "id2", "first"), "repeated-lines")
     distinct = (lines.where(F.length("line") >= least_chars)
-                .select("id", "id2", "place", segment_keys("line", edits).alias("keys"))
+                .select("id", "id2", "place", "line", letter_counts("line").alias("letters"))
                 .join(sent(repeated), ["id", "id2"], "left")
-                .where("first IS NULL OR place = first").select("id", "keys"))
+                .where("first IS NULL OR place = first").select("id", "line", "letters"))
     near = near_copies(lines, distinct, edits).withColumn("near", F.lit(True))
     marked = stored(repeated.join(near, "id", "full"), "marked-lines")
     gone = (lines.select("doc_id", "text_hash", "line_no", "id", "id2", "place")
