@@ -93,28 +93,26 @@ def text_features(documents: DataFrame) -> DataFrame:
                                    "signature binary"))
 
 
-def _similar(one: np.ndarray, many: np.ndarray) -> np.ndarray:
-    return (many == one).mean(1)
-
-
 def leader_links(link: float):
-    """A function that groups the sets of one bucket around leaders and returns links
-    ``a, b``; a leader also links to itself. Sets with a similarity of ``link`` to a leader
-    link to it."""
+    """A function that groups the sets of one bucket around leaders. Whatever has a similarity of
+    ``link`` to the same leader is connected; every set gets one link ``a, b`` to the first set of
+    what it is connected to. ``leads`` marks leaders."""
 
     def group(sets: pd.DataFrame) -> pd.DataFrame:
         sets = sets.sort_values("set_id")
-        ids = sets["set_id"].to_numpy()
-        signed = np.frombuffer(b"".join(sets["signature"]), "<u4").reshape(len(ids), HASHES)
-        open_ = np.ones(len(ids), bool)
-        links = []
+        signed = np.frombuffer(b"".join(sets["signature"]), "<u4").reshape(len(sets), HASHES)
+        group_of, leads = np.arange(len(sets)), np.zeros(len(sets), bool)
+        open_ = np.ones(len(sets), bool)
         while open_.any():
             leader = int(open_.argmax())
-            near = _similar(signed[leader], signed)
+            near = (signed == signed[leader]).mean(1)
             open_ &= near < THRESHOLD
-            open_[leader] = False
-            links += [(ids[leader], ids[i]) for i in np.flatnonzero(near >= link)]
-        return pd.DataFrame(links, columns=["a", "b"]).assign(bucket=sets["bucket"].iloc[0])
+            open_[leader], leads[leader] = False, True
+            joined = np.unique(group_of[near >= link])
+            group_of[np.isin(group_of, joined)] = joined[0]
+        ids = sets["set_id"].to_numpy()
+        return pd.DataFrame({"a": ids[group_of], "b": ids, "leads": leads,
+                             "bucket": sets["bucket"].iloc[0]})
 
     return group
 
@@ -129,15 +127,15 @@ def candidate_links(sets: DataFrame) -> DataFrame:
                .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
                .where("n > 1")
                .withColumn("part", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / BUCKET))))
-    schema = "a binary, b binary, bucket long"
+    schema = "a binary, b binary, leads boolean, bucket long"
     links = stored(buckets.join(sets.select("set_id", "signature"), "set_id")
                    .groupBy("bucket", "part")
                    .applyInPandas(leader_links(2 * THRESHOLD - 1 - SLACK), schema), "near-links")
     # Leaders of the parts of a large bucket meet once more; what they stand for may be another
     # step away on either side.
     split = buckets.where(F.col("n") > BUCKET).select("bucket").distinct()
-    leaders = (links.where("a = b").join(split, "bucket").select("bucket", F.col("a")
-                                                                 .alias("set_id"))
+    leaders = (links.where("leads").join(split, "bucket")
+               .select("bucket", F.col("b").alias("set_id"))
                .join(sets.select("set_id", "signature"), "set_id"))
     across = leaders.groupBy("bucket").applyInPandas(
         leader_links(3 * THRESHOLD - 2 - SLACK), schema)
