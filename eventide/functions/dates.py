@@ -11,7 +11,7 @@ EPOCH = "1970-01-01"
 def event_date(day: Column) -> Column:
     """The calendar date of a yyyymmdd event day, or NULL when it is not a valid date."""
     text = day.cast("string")
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def week_start(day_date: Column) -> Column:

@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-token patterns for numbers.
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
-DECIMAL_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole-token patterns for numbers. They end in \z, as $ would also match before a final line end.
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
+DECIMAL_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A 32-bit float token of the nested reader: a decimal literal, NaN or Infinity.
-FLOAT_TOKEN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+FLOAT_TOKEN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 TAB = "\t"
 

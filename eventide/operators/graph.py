@@ -56,6 +56,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         x = new
         if converged:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} iterations")
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 
@@ -82,6 +84,8 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components have not converged after {max_iter} rounds")
     # Converged: every edge is (root, member) with root the least id of its component.
     roots = e.select(F.col("u").alias("node"), F.col("u").alias("component"))
     members = e.select(F.col("v").alias("node"), F.col("u").alias("component"))

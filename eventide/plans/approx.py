@@ -37,11 +37,13 @@ def approx_tone_quantiles(spark: SparkSession, data_dir: str,
 
 def sample_events(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                   seed: int = 20130203) -> DataFrame:
-    """A reproducible random sample of parsed events: each row kept independently with
-    probability ``fraction``. The same seed over the same input gives the same rows.
+    """A reproducible random sample of parsed events: each row is kept with probability
+    ``fraction``. The choice depends on the seed and the row's file and place in it, so the
+    same input gives the same rows however the scan is split.
 
     Lines are sampled before they are parsed, so only the kept lines pay for parsing.
     """
-    lines = read_table(spark, data_dir, "event_lines").sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.shiftrightunsigned(F.xxhash64("_metadata.file_name", "_metadata.row_index",
+                                            F.lit(seed)), 11) / float(1 << 53)
+    lines = read_table(spark, data_dir, "event_lines").where(drawn < fraction)
     return flat_events(lines, field_specs(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.session import scratch_dir
 from eventide.plans.events import count_rows, flat_event_table, present
 
 
@@ -76,58 +77,63 @@ def event_location_clusters(spark: SparkSession, data_dir: str, k: int = 12,
     k-means (k-means|| initialization) and label every placed event with its cluster.
 
     Returns one row per event with a valid action place: event id, place, cluster id, the
-    cluster's center and its number of events. The parsed points are persisted for the
-    training passes and the labelling; the centers (k rows) are broadcast.
+    cluster's center and its number of events. The places are stored once for the training
+    passes and the labelling; centers and sizes (k rows) are broadcast.
     """
-    flat = flat_event_table(spark, data_dir)
-    placed = flat.filter(F.col("ActionGeo_Lat").between(-90, 90)
-                         & F.col("ActionGeo_Long").between(-180, 180)
-                         & ~((F.col("ActionGeo_Lat") == 0) & (F.col("ActionGeo_Long") == 0)))
+    path = scratch_dir(spark, "event-places")
+    (flat_event_table(spark, data_dir)
+     .filter(F.col("ActionGeo_Lat").between(-90, 90) & F.col("ActionGeo_Long").between(-180, 180))
+     .select("EventId", "ActionGeo_FullName", "ActionGeo_CountryCode", "ActionGeo_Lat",
+             "ActionGeo_Long").write.parquet(path))
     points = VectorAssembler(inputCols=["ActionGeo_Lat", "ActionGeo_Long"],
-                             outputCol="features").transform(
-        placed.select("EventId", "ActionGeo_FullName", "ActionGeo_CountryCode",
-                      "ActionGeo_Lat", "ActionGeo_Long"))
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+                             outputCol="features").transform(spark.read.parquet(path))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
-    labelled = model.transform(points).drop("features")
     centers = spark.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
-        "cluster int, center_lat double, center_long double")
-    sizes = labelled.groupBy("cluster").agg(count_rows().alias("cluster_events"))
-    return (labelled.join(F.broadcast(centers), "cluster").join(sizes, "cluster")
+        [(i, float(c[0]), float(c[1]), int(n)) for i, (c, n) in
+         enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))],
+        "cluster int, center_lat double, center_long double, cluster_events bigint")
+    return (model.transform(points).join(F.broadcast(centers), "cluster")
             .select("EventId", "ActionGeo_FullName", "ActionGeo_CountryCode", "ActionGeo_Lat",
                     "ActionGeo_Long", "cluster", "center_lat", "center_long", "cluster_events"))
 
 
-def monthly_volume_forecast(spark: SparkSession, data_dir: str, history: int = 12) -> DataFrame:
-    """Forecast next month's event count per action country from a linear trend fitted to
-    the country's last ``history`` observed months.
+def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast next month's event count per action country from a linear trend over its whole
+    history, from its first month to the last month of the archive; months without events
+    count as 0.
 
-    Events are reduced to one row per country and month first; the window that picks the
-    recent months runs per country over at most one row per calendar month.
+    The next month is the same for all countries. An event dated after the month in which it was
+    added is misdated and left out. Events are reduced to one row per country and month first,
+    and the months without events enter the trend through its sums, not as rows.
     """
-    flat = flat_event_table(spark, data_dir)
     month = F.col("MonthYear") % 100
-    monthly = (flat.filter(present("ActionGeo_CountryCode")
-                           & F.col("MonthYear").between(197901, 209912) & month.between(1, 12))
+    added = F.substring("DATEADDED", 1, 6).try_cast("bigint")
+    monthly = (flat_event_table(spark, data_dir)
+               .filter(present("ActionGeo_CountryCode") & month.between(1, 12)
+                       & (F.col("MonthYear") > 0) & (F.col("MonthYear") <= added))
                .groupBy("ActionGeo_CountryCode", "MonthYear").agg(count_rows().alias("events"))
-               .withColumn("m", (F.floor(F.col("MonthYear") / 100) * 12
-                                 + F.col("MonthYear") % 100 - 1).cast("double")))
-    recent = Window.partitionBy("ActionGeo_CountryCode").orderBy(F.col("m").desc())
-    last = monthly.withColumn("_r", F.row_number().over(recent)).filter(F.col("_r") <= history)
-    fit = last.groupBy("ActionGeo_CountryCode").agg(
-        F.max("m").alias("last_m"), F.count(F.lit(1)).alias("history_months"),
-        F.max_by("events", "m").alias("last_events"),
-        F.avg("events").alias("mean_events"),
-        F.regr_slope("events", "m").alias("slope"),
-        F.regr_intercept("events", "m").alias("intercept"))
-    next_m = F.col("last_m") + 1
-    trend = F.col("intercept") + F.col("slope") * next_m
-    forecast = F.greatest(F.coalesce(trend, F.col("mean_events")), F.lit(0.0))
+               .withColumn("m", F.floor(F.col("MonthYear") / 100) * 12 + month - 1))
+    sums = monthly.groupBy("ActionGeo_CountryCode").agg(
+        F.min("m").alias("first_m"), F.max("m").alias("own_last"),
+        F.max_by("events", "m").alias("own_events"), F.sum("events").alias("y"),
+        F.sum(F.col("events") * F.col("m")).alias("my"))
+    last = Window.partitionBy()
+    n = F.col("n").cast("double")
+    xy = F.col("my") - F.col("first_m") * F.col("y")
+    sum_x, sum_xx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    slope = F.when(F.col("n") > 1, (n * xy - sum_x * F.col("y"))
+                   / (n * sum_xx - sum_x * sum_x)).otherwise(0.0)
+    fit = (sums.withColumn("last_m", F.max("own_last").over(last))
+           .withColumn("n", F.col("last_m") - F.col("first_m") + 1)
+           .withColumn("slope", slope))
+    trend = (F.col("y") - F.col("slope") * sum_x) / n + F.col("slope") * n
+
+    def year_month(m):
+        return (F.floor(m / 12) * 100 + m % 12 + 1).cast("bigint")
+
     return fit.select(
-        "ActionGeo_CountryCode",
-        (F.floor(F.col("last_m") / 12) * 100 + F.col("last_m") % 12 + 1).cast("bigint")
-        .alias("last_month"),
-        (F.floor(next_m / 12) * 100 + next_m % 12 + 1).cast("bigint").alias("next_month"),
-        F.col("history_months").cast("int").alias("history_months"),
-        "last_events", forecast.alias("forecast_events"))
+        "ActionGeo_CountryCode", year_month(F.col("last_m")).alias("last_month"),
+        year_month(F.col("last_m") + 1).alias("next_month"),
+        F.col("n").cast("int").alias("history_months"),
+        F.when(F.col("own_last") == F.col("last_m"), F.col("own_events")).otherwise(0)
+        .alias("last_events"), F.greatest(trend, F.lit(0.0)).alias("forecast_events"))

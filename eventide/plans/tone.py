@@ -123,8 +123,8 @@ def late_reported_events(spark: SparkSession, data_dir: str, late_days: int = 30
     """
     flat = flat_event_table(spark, data_dir)
     day_text = F.col("Day").cast("string")
-    day = F.when(day_text.rlike("^[0-9]{8}$"), F.try_to_date(day_text, "yyyyMMdd"))
-    added = F.when(F.col("DATEADDED").rlike("^[0-9]{8}$"),
+    day = F.when(day_text.rlike(r"^[0-9]{8}\z"), F.try_to_date(day_text, "yyyyMMdd"))
+    added = F.when(F.col("DATEADDED").rlike(r"^[0-9]{8}\z"),
                    F.try_to_date(F.col("DATEADDED"), "yyyyMMdd"))
     lags = (flat.select("Year", day.alias("d"), added.alias("a"))
             .filter(F.col("d").isNotNull() & F.col("a").isNotNull())

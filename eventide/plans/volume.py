@@ -118,24 +118,19 @@ GROUP_AGGREGATE_SQL = with_flat_events(
 def event_code_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts at the root, base and full event code levels, plus a grand total.
 
-    The raw events are aggregated once by the full code triple; the three levels and the
-    total then roll up from that small table instead of re-reading the events.
+    Every event counts once at each level, so the lines are parsed and grouped once.
     """
-    flat = flat_event_table(spark, data_dir)
-    triples = flat.groupBy("EventRootCode", "EventBaseCode", "EventCode").agg(
-        count_rows().alias("events"))
-
-    def level(name: str, col: str) -> DataFrame:
-        return (triples.filter(present(col)).groupBy(col)
-                .agg(F.sum("events").alias("events"))
-                .select(F.lit(name).alias("level"), F.col(col).alias("code"), "events"))
-
-    total = triples.agg(F.sum("events").alias("events")).select(
-        F.lit("all").alias("level"), F.lit("").alias("code"),
-        F.coalesce(F.col("events"), F.lit(0)).alias("events"))
-    return (level("root", "EventRootCode").unionByName(level("base", "EventBaseCode"))
-            .unionByName(level("code", "EventCode")).unionByName(total)
-            .withColumn("events", F.col("events").cast("bigint")))
+    levels = {"root": F.col("EventRootCode"), "base": F.col("EventBaseCode"),
+              "code": F.col("EventCode"), "all": F.lit("")}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("level"), code.alias("code"))
+                               for name, code in levels.items()]))
+    counted = (flat_event_table(spark, data_dir).select(each.alias("at"))
+               .select("at.level", "at.code", F.lit(1).alias("n"))
+               .filter(present("code") | (F.col("level") == "all")))
+    nothing = spark.range(1).select(F.lit("all").alias("level"), F.lit("").alias("code"),
+                                    F.lit(0).alias("n"))
+    return (counted.union(nothing).groupBy("level", "code")
+            .agg(F.sum("n").cast("bigint").alias("events")))
 
 
 EVENT_CODE_ROLLUP_SQL = with_flat_events(

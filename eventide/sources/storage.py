@@ -10,8 +10,15 @@ from eventide.session import is_local_path, local_path
 
 
 def _fs(path: str):
+    """The filesystem of a URI and the path in it. Spark's ``s3a`` and ``s3n`` are S3."""
     from pyarrow import fs as pafs
-    return pafs.FileSystem.from_uri(path)
+    return pafs.FileSystem.from_uri(s3_uri(path))
+
+
+def s3_uri(path: str) -> str:
+    """A URI with Spark's names for S3 replaced by the common one."""
+    scheme, sep, rest = path.partition("://")
+    return f"s3://{rest}" if sep and scheme in ("s3a", "s3n") else path
 
 
 def list_names(path: str) -> list[str]:
@@ -63,16 +70,21 @@ def read_text(path: str) -> str | None:
 OWNER_MARKER = "_WRITTEN_BY_EVENTIDE"
 
 
+def _marker(path: str) -> str:
+    """The file beside an output folder that says what this library writes there."""
+    return f"{path.rstrip('/')}{OWNER_MARKER}"
+
+
 def output_mode(path: str, kind: str) -> str:
     """Save mode for writing ``kind`` output to ``path`` without touching foreign data.
 
-    A missing folder is written fresh. A folder that this library wrote before for the
-    same kind of output (it carries the marker) is replaced, so reruns overwrite their own
-    copy. Any other existing folder is refused.
+    A missing folder is written fresh. A folder to which this library has begun to write the
+    same kind of output is replaced, so reruns overwrite their own copy, also after a write that
+    failed. Any other existing folder is refused.
     """
     if not exists(path):
         return "errorifexists"
-    if read_text(f"{path.rstrip('/')}/{OWNER_MARKER}") == kind:
+    if read_text(_marker(path)) == kind:
         return "overwrite"
     raise FileExistsError(f"{path} exists and was not written by this library as {kind}")
 
@@ -83,7 +95,9 @@ def mark_output(path: str, kind: str) -> None:
 
 
 def write_owned(writer, path: str, kind: str) -> None:
-    """Run ``writer(mode)`` (a DataFrame writer call) under ``output_mode`` and mark the
-    folder afterwards."""
-    writer(output_mode(path, kind))
-    mark_output(path, kind)
+    """Mark ``path`` as this library's own and run ``writer(mode)``, a DataFrame writer call,
+    under ``output_mode``. The marker stands beside the folder, so replacing the folder or a
+    failure on the way does not lose it."""
+    mode = output_mode(path, kind)
+    write_text(_marker(path), kind)
+    writer(mode)

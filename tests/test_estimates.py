@@ -7,6 +7,7 @@ import math
 import unicodedata
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from eventide.plans import actors, approx, archives, models, places, timing
@@ -128,11 +129,31 @@ def test_tone_model_beats_the_mean(spark, mid_dir):
     assert r.rmse_model <= 0.95 * r.rmse_baseline
 
 
-def test_volume_forecast_is_non_negative_and_next_month(spark, mid_dir):
-    for r in models.monthly_volume_forecast(spark, mid_dir).collect():
-        assert r.forecast_events >= 0
-        y, m = divmod(r.last_month, 100)
-        assert r.next_month == ((y + 1) * 100 + 1 if m == 12 else r.last_month + 1)
+def test_volume_forecast_uses_the_whole_history_and_empty_months(spark, mid_dir):
+    rows = models.monthly_volume_forecast(spark, mid_dir).collect()
+    _, months = duckdb_rows(mid_dir, with_flat_events(
+        "SELECT ActionGeo_CountryCode, MonthYear // 100 * 12 + MonthYear % 100 - 1, count(*) "
+        "FROM flat_events WHERE ActionGeo_CountryCode <> '' AND MonthYear % 100 BETWEEN 1 AND 12 "
+        "AND MonthYear > 0 AND MonthYear <= TRY_CAST(substr(DATEADDED, 1, 6) AS BIGINT) "
+        "GROUP BY ALL"))
+    last = max(m for _, m, _ in months)
+    for r in rows[:20]:
+        own = {m: n for c, m, n in months if c == r.ActionGeo_CountryCode}
+        y = [own.get(m, 0) for m in range(min(own), last + 1)]
+        slope, offset = np.polyfit(range(len(y)), y, 1) if len(y) > 1 else (0, y[0])
+        assert r.history_months == len(y) and r.last_events == y[-1]
+        assert abs(r.forecast_events - max(0, slope * len(y) + offset)) < 1e-6
+        assert r.next_month == (last + 1) // 12 * 100 + (last + 1) % 12 + 1
+
+
+def test_sample_does_not_depend_on_the_splits(spark, mid_dir):
+    first = {r.EventId for r in approx.sample_events(spark, mid_dir).collect()}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert {r.EventId for r in approx.sample_events(spark, mid_dir).collect()} == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_clusters_label_every_placed_event(spark, mid_dir):

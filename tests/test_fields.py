@@ -150,3 +150,13 @@ def test_nested_table_has_the_declared_type(spark):
     got = read_events_nested(df).schema
     assert [(f.name, f.dataType.simpleString()) for f in got.fields] == \
         [(f.name, f.dataType.simpleString()) for f in NESTED_EVENT_TYPE.fields]
+
+
+def test_a_final_line_end_is_not_part_of_a_number(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.functions.fields import int_or_zero, number_or_null
+    row = spark.createDataFrame([("5\r",)], "t string").select(
+        number_or_null(F.col("t"), "bigint"), number_or_null(F.col("t")),
+        int_or_zero(F.col("t"))).first()
+    assert tuple(row) == (None, None, 0)

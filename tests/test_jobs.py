@@ -278,3 +278,38 @@ def test_scan_text_ends_lines_at_any_terminator(spark, tmp_out):
         fh.write(b"a\tb\nc\r\nd\re\n\nf")
     got = [r.line for r in scan_text(spark, path).collect()]
     assert got == ["a\tb", "c", "d", "e", "", "f"]
+
+
+def test_repack_keeps_all_bytes_and_survives_a_stop(spark, tmp_out):
+    # Made-up archive: two members of the same name, and a byte that is not UTF-8.
+    content = _zip({"p1/1995.csv": b"a\n", "p2/1995.csv": b"b\xff\nc"})
+    listing = spark.createDataFrame([("x/1995.zip", bytearray(content))],
+                                    "path string, content binary")
+    out = os.path.join(tmp_out, "again")
+    # A stop before the status table is written leaves only the members' files.
+    from eventide.sources.archives import STATUS_SCHEMA, repack_writer
+    listing.mapInPandas(repack_writer(out), STATUS_SCHEMA).collect()
+    for _ in range(2):
+        archives.repack(spark, listing, out)
+        lines = archives.read_repacked(spark, out)
+        got = {(r.member, bytes(r.line)) for r in
+               lines.selectExpr("member", "cast(line AS binary) AS line").collect()}
+        assert got == {("p1/1995.csv", b"a"), ("p2/1995.csv", b"b\xff"), ("p2/1995.csv", b"c")}
+        assert lines.count() == 3
+
+
+def test_a_failed_write_can_be_repeated(spark, tmp_out):
+    from eventide.sources.storage import s3_uri, write_owned
+    path = os.path.join(tmp_out, "copy")
+
+    def stop_half_way(mode):
+        spark.range(3).write.mode(mode).parquet(path)
+        raise OSError("stopped")
+
+    with pytest.raises(OSError):
+        write_owned(stop_half_way, path, "numbers")
+    write_owned(lambda mode: spark.range(5).write.mode(mode).parquet(path), path, "numbers")
+    assert spark.read.parquet(path).count() == 5
+    with pytest.raises(FileExistsError):
+        write_owned(lambda mode: None, path, "other")
+    assert s3_uri("s3a://bucket/x") == "s3://bucket/x" and s3_uri("/x") == "/x"

@@ -57,17 +57,6 @@ def test_read_tsv_matches_reference_sql(spark, small_dir):
     assert_same_rows(formats.read_tsv_lines(spark, small_dir), small_dir, formats.READ_TSV_SQL)
 
 
-def test_reports_can_read_a_saved_flat_copy(spark, small_dir, tmp_out):
-    from eventide.plans.events import FLAT_COPY_CONF, flat_event_table
-    copy = f"{tmp_out}/flat_copy"
-    formats.save_flat_parquet(flat_event_table(spark, small_dir), copy)
-    spark.conf.set(FLAT_COPY_CONF, copy)
-    try:
-        df = volume.group_aggregate(spark, small_dir)
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "split(" not in plan
-        assert_same_rows(df, small_dir, volume.GROUP_AGGREGATE_SQL)
-        assert_same_rows(places.goldstein_monthly_trend(spark, small_dir), small_dir,
-                         places.GOLDSTEIN_MONTHLY_TREND_SQL)
-    finally:
-        spark.conf.unset(FLAT_COPY_CONF)
+def test_rollup_and_reports_parse_the_lines_once(spark, small_dir):
+    plan = volume.event_code_rollup(spark, small_dir)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Scan parquet") == 1

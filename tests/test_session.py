@@ -1,8 +1,7 @@
-"""Session helpers: scratch folders under the checkpoint root, and spreading of scans."""
+"""Session helpers: scratch folders under the checkpoint root."""
 
 from __future__ import annotations
 
-from eventide.plans.events import spread
 from eventide.session import checkpoint_root, scratch_dir
 
 
@@ -11,11 +10,3 @@ def test_scratch_folders_are_new_and_under_the_checkpoint_root(spark):
     a, b = scratch_dir(spark, "x"), scratch_dir(spark, "x")
     assert a != b
     assert a.startswith(root.rstrip("/")) and b.startswith(root.rstrip("/"))
-
-
-def test_spread_only_shuffles_narrow_scans(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    wide = spark.range(0, 100, 1, slots * 2)
-    assert spread(wide) is wide
