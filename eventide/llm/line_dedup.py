@@ -42,9 +42,10 @@ def lines_of(documents: DataFrame) -> DataFrame:
 
 
 def letter_counts(line: str) -> Column:
-    """How often some frequent letters occur in a line, modulo 32, 5 bits each. One edit changes
+    """How often some frequent letters occur in a line, modulo 32, 5 bits each, below the line's
+    length modulo 8. One edit changes
     the counts by 2 in all at most, so they rule out most pairs before these are made."""
-    packed = F.lit(0).cast("long")
+    packed = F.length(line).bitwiseAND(F.lit(7)).cast("long")
     for letter in LETTERS:
         n = F.length(line) - F.length(F.replace(F.col(line), F.lit(letter)))
         packed = F.shiftleft(packed, 5).bitwiseOR(n.bitwiseAND(F.lit(31)).cast("long"))
@@ -163,8 +164,12 @@ def near_copies(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
                             F.explode(own).alias("key"))
     probes = distinct.select("id", "letters", F.explode(probing).alias("key"))
     close = letters_apart("letters", "other_letters") <= 2 * edits
+    # Lines of equal length probe for each other, so one direction is enough.
+    top = 5 * len(LETTERS)
+    once = ((F.shiftright("letters", top) != F.shiftright("other_letters", top))
+            | (F.col("id") < F.col("other")))
     pairs = stored(probes.join(index, (probes["key"] == index["key"])
-                               & (F.col("id") != F.col("other")) & close)
+                               & (F.col("id") != F.col("other")) & once & close)
                    .select(F.least("id", "other").alias("id"),
                            F.greatest("id", "other").alias("other")).distinct(), "line-pairs")
     ids = stored(pairs.select("id").union(pairs.select("other")).distinct(), "line-ids")
