@@ -46,8 +46,8 @@ def letter_counts(line: str) -> Column:
     length modulo 8. One edit changes
     the counts by 2 in all at most, so they rule out most pairs before these are made."""
     packed = F.length(line).bitwiseAND(F.lit(7)).cast("long")
-    for letter in LETTERS:
-        n = F.length(line) - F.length(F.replace(F.col(line), F.lit(letter)))
+    for letter in LETTERS:  # of one byte each; bytes need no counting, characters do
+        n = F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(letter)))
         packed = F.shiftleft(packed, 5).bitwiseOR(n.bitwiseAND(F.lit(31)).cast("long"))
     return packed
 
@@ -61,11 +61,12 @@ def letters_apart(a: str, b: str) -> Column:
     return total
 
 
-def segment_keys(line: str, edits: int) -> tuple[Column, Column]:
-    """Hashes of the ``edits + 1`` segments of a line, and those of all substrings by which it
-    probes for lines of its own length or up to ``edits`` characters shorter."""
-    length, parts = F.length(line), edits + 1
-    own, probes = [], []
+def segment_keys(line: str, length: str, edits: int) -> Column:
+    """Hashes of the ``edits + 1`` segments of a line, followed by those of all other substrings
+    by which it probes for lines of its own length or up to ``edits`` characters shorter.
+    ``length`` names the column with the length of the line."""
+    length, parts = F.col(length), edits + 1
+    own, others = [], []
     for shorter in range(edits + 1):
         total = length - shorter
         base = F.floor(total / parts).cast("int")
@@ -77,10 +78,8 @@ def segment_keys(line: str, edits: int) -> tuple[Column, Column]:
             high = min(i, shorter + (edits - i))
             for move in range(low, high + 1):
                 key = F.xxhash64(total, F.lit(i), F.substring(line, start + move, size))
-                probes.append(key)
-                if shorter == 0 and move == 0:
-                    own.append(key)
-    return F.array(*own), F.array(*probes)
+                (own if shorter == 0 and move == 0 else others).append(key)
+    return F.array(*own, *others)
 
 
 def let(value: Column, body) -> Column:
@@ -158,11 +157,13 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 def near_copies(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     """``id`` of every line that is at most ``edits`` away from a different line with an earlier
-    first place. ``distinct`` has the ``id``, ``line`` and ``letters`` of each line once."""
-    own, probing = segment_keys("line", edits)
-    index = distinct.select(F.col("id").alias("other"), F.col("letters").alias("other_letters"),
-                            F.explode(own).alias("key"))
-    probes = distinct.select("id", "letters", F.explode(probing).alias("key"))
+    first place. ``distinct`` has the ``id`` and ``line`` of each line once."""
+    keyed = stored(distinct.withColumn("length", F.length("line"))
+                   .select("id", letter_counts("line").alias("letters"),
+                           segment_keys("line", "length", edits).alias("keys")), "line-keys")
+    index = keyed.select(F.col("id").alias("other"), F.col("letters").alias("other_letters"),
+                         F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
+    probes = keyed.select("id", "letters", F.explode("keys").alias("key"))
     close = letters_apart("letters", "other_letters") <= 2 * edits
     # Lines of equal length probe for each other, so one direction is enough.
     top = 5 * len(LETTERS)
@@ -200,9 +201,9 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS,
                                                      F.count(F.lit(1)).alias("n"))
                       .where("n > 1").select("id", "id2", "first"), "repeated-lines")
     distinct = (lines.where(F.length("line") >= least_chars)
-                .select("id", "id2", "place", "line", letter_counts("line").alias("letters"))
+                .select("id", "id2", "place", "line")
                 .join(sent(repeated), ["id", "id2"], "left")
-                .where("first IS NULL OR place = first").select("id", "line", "letters"))
+                .where("first IS NULL OR place = first").select("id", "line"))
     near = near_copies(lines, distinct, edits).withColumn("near", F.lit(True))
     marked = stored(repeated.join(near, "id", "full"), "marked-lines")
     gone = (lines.select("doc_id", "text_hash", "line_no", "id", "id2", "place")
@@ -213,12 +214,13 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS,
 
 
 def with_removed(documents: DataFrame, removed: DataFrame) -> DataFrame:
-    """Documents with the line numbers to remove in column ``_removed`` (null for none)."""
+    """Documents, which have the hash of their text in ``_text_hash``, with the line numbers to
+    remove in column ``_removed`` (null for none) in place of that hash."""
     gone = removed.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
                           F.col("removed").alias("_removed"))
     return documents.join(gone, documents["doc_id"].eqNullSafe(gone["_id"])
-                          & (F.xxhash64(documents["text"]) == gone["_hash"]), "left"
-                          ).drop("_id", "_hash")
+                          & (documents["_text_hash"] == gone["_hash"]), "left"
+                          ).drop("_id", "_hash", "_text_hash")
 
 
 def without_repeated_lines(documents: DataFrame, edits: int = EDITS,
@@ -227,14 +229,16 @@ def without_repeated_lines(documents: DataFrame, edits: int = EDITS,
     whose lines all go has an empty text; a null text stays null."""
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (with_removed(documents, repeated_lines(documents, edits, least_chars))
+    return (with_removed(documents.withColumn("_text_hash", F.xxhash64("text")),
+                         repeated_lines(documents, edits, least_chars))
             .withColumn("text", text).drop("_removed"))
 
 
 def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated lines of every document: ``doc_id, n_lines, n_removed, removed``."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_removed(documents, repeated_lines(documents)).select(
-        "doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
-        .alias("n_lines"), F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"),
+    sizes = documents.select("doc_id", F.xxhash64("text").alias("_text_hash"), F.when(
+        F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"))
+    return with_removed(sizes, repeated_lines(documents)).select(
+        "doc_id", "n_lines", F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"),
         F.coalesce("_removed", F.array().cast("array<int>")).alias("removed"))
