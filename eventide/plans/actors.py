@@ -119,25 +119,28 @@ def event_code_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often one root event code is followed by another on the next event day between
     the same ordered pair of actor countries: a matrix of escalation and de-escalation.
 
-    Each (pair, day) is first reduced to its distinct root codes, so the join of a day with
-    the next one pairs at most as many codes as the code vocabulary holds, however many
-    events a busy pair has. ``transitions`` counts (pair, day) occurrences of the step.
+    Each code counts for its day and, as the code that follows, for the day before. So one
+    grouping by pair and day brings both sides of a step together, as two sets that hold at most
+    the code vocabulary. ``transitions`` counts (pair, day) occurrences of the step.
     """
-    flat = flat_event_table(spark, data_dir)
-    day = F.when(F.col("Day").cast("string").rlike("^[0-9]{8}$"),
-                 F.try_to_date(F.col("Day").cast("string"), "yyyyMMdd"))
-    codes = (flat.filter(present("Actor1CountryCode") & present("Actor2CountryCode")
-                         & present("EventRootCode"))
-             .select("Actor1CountryCode", "Actor2CountryCode", day.alias("d"),
-                     "EventRootCode")
-             .filter(F.col("d").isNotNull()).distinct())
-    today = codes.select("Actor1CountryCode", "Actor2CountryCode", "d",
-                         F.col("EventRootCode").alias("from_code"))
-    tomorrow = codes.select("Actor1CountryCode", "Actor2CountryCode",
-                            F.date_sub("d", 1).alias("d"),
-                            F.col("EventRootCode").alias("to_code"))
-    steps = today.join(tomorrow, ["Actor1CountryCode", "Actor2CountryCode", "d"])
-    return steps.groupBy("from_code", "to_code").agg(count_rows().alias("transitions"))
+    codes = (flat_event_table(spark, data_dir)
+             .filter(present("Actor1CountryCode") & present("Actor2CountryCode")
+                     & present("EventRootCode"))
+             .select("Actor1CountryCode", "Actor2CountryCode", "EventRootCode",
+                     event_date(F.col("Day")).alias("d"))
+             .filter(F.col("d").isNotNull()))
+    sides = F.array(F.struct("d", F.col("EventRootCode").alias("from_code"),
+                             F.lit(None).cast("string").alias("to_code")),
+                    F.struct(F.date_sub("d", 1).alias("d"),
+                             F.lit(None).cast("string").alias("from_code"),
+                             F.col("EventRootCode").alias("to_code")))
+    steps = (codes.select("Actor1CountryCode", "Actor2CountryCode", F.inline(sides))
+             .groupBy("Actor1CountryCode", "Actor2CountryCode", "d")
+             .agg(F.collect_set("from_code").alias("before"),
+                  F.collect_set("to_code").alias("after")))
+    return (steps.select(F.explode("before").alias("from_code"), "after")
+            .select("from_code", F.explode("after").alias("to_code"))
+            .groupBy("from_code", "to_code").agg(count_rows().alias("transitions")))
 
 
 EVENT_CODE_TRANSITIONS_SQL = with_flat_events(
@@ -191,3 +194,40 @@ COUNTRY_ESCALATION_ALERTS_SQL = with_flat_events(
     "sum(events) OVER (PARTITION BY Actor1CountryCode, Actor2CountryCode) AS baseline_share "
     "FROM weekly) SELECT *, share - baseline_share AS lift FROM scored "
     "WHERE events >= 5 AND share - baseline_share >= 0.25")
+
+
+def actor_activity_sessions(spark: SparkSession, data_dir: str,
+                            gap_days: int = 30) -> DataFrame:
+    """Bursts of activity per actor code: ``actor, first_day, last_day, events``.
+
+    An event counts for both of its actors, once if they are the same. A session goes on while
+    each event day is at most ``gap_days`` after the actor's previous one. Events are counted per
+    actor and day first, so the busiest actor has no more rows to sort than the calendar has days.
+    """
+    days = (flat_event_table(spark, data_dir)
+            .select(event_date(F.col("Day")).alias("day"),
+                    F.explode(F.array_distinct(F.array("Actor1Code", "Actor2Code")))
+                    .alias("actor"))
+            .filter(F.col("day").isNotNull() & present("actor"))
+            .groupBy("actor", "day").agg(count_rows().alias("n")))
+    by_day = Window.partitionBy("actor").orderBy("day")
+    starts = F.datediff("day", F.lag("day").over(by_day)) > gap_days
+    return (days.withColumn("starts", F.coalesce(starts, F.lit(True)).cast("int"))
+            .withColumn("session", F.sum("starts").over(by_day))
+            .groupBy("actor", "session")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                 F.sum("n").alias("events")).drop("session"))
+
+
+ACTOR_ACTIVITY_SESSIONS_SQL = with_flat_events(
+    ", dated AS (SELECT try_strptime(CAST(Day AS VARCHAR), '%Y%m%d')::DATE AS day, "
+    "Actor1Code AS a, Actor2Code AS b FROM flat_events "
+    "WHERE regexp_full_match(CAST(Day AS VARCHAR), '[0-9]{8}')), "
+    "roles AS (SELECT a AS actor, day FROM dated UNION ALL "
+    "SELECT b, day FROM dated WHERE a IS DISTINCT FROM b), "
+    "gaps AS (SELECT actor, day, day - lag(day) OVER (PARTITION BY actor ORDER BY day) AS gap "
+    "FROM roles WHERE actor <> '' AND day IS NOT NULL), "
+    "sessions AS (SELECT actor, day, count(CASE WHEN gap > 30 THEN 1 END) OVER "
+    "(PARTITION BY actor ORDER BY day ROWS UNBOUNDED PRECEDING) AS session FROM gaps) "
+    "SELECT actor, min(day) AS first_day, max(day) AS last_day, count(*) AS events "
+    "FROM sessions GROUP BY actor, session")

@@ -23,6 +23,7 @@ CHECKED = [
     (actors, "actor_type_profile"), (actors, "most_mentioned_events"),
     (actors, "actor_pair_tone_trend"), (places, "source_host_activity"),
     (actors, "event_code_transitions"), (actors, "country_escalation_alerts"),
+    (actors, "actor_activity_sessions"),
     (places, "geo_grid_counts"), (places, "action_country_top"),
     (places, "goldstein_monthly_trend"), (places, "source_host_counts"),
     (line_quality, "duplicate_lines"), (line_quality, "field_count_profile"),
@@ -57,6 +58,8 @@ def test_read_tsv_matches_reference_sql(spark, small_dir):
     assert_same_rows(formats.read_tsv_lines(spark, small_dir), small_dir, formats.READ_TSV_SQL)
 
 
-def test_rollup_and_reports_parse_the_lines_once(spark, small_dir):
-    plan = volume.event_code_rollup(spark, small_dir)._jdf.queryExecution().executedPlan()
+@pytest.mark.parametrize("job", [volume.event_code_rollup, actors.event_code_transitions,
+                                 actors.actor_activity_sessions])
+def test_reports_read_the_lines_once(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan()
     assert plan.toString().count("Scan parquet") == 1
