@@ -10,6 +10,8 @@ the band. All of it uses Spark's own functions.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ BLANKS = " \t\v\f\r"
 NO_ID = (1 << 63) - 1
 #: Characters after which a hopeless comparison ends.
 FIRST_LOOK = 12
-LETTERS = "eantoirshdlu"
+#: Symbols whose counts tell lines apart.
+COUNTED = string.ascii_lowercase + string.digits
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -42,30 +45,40 @@ def lines_of(documents: DataFrame) -> DataFrame:
 
 
 def letter_counts(line: str) -> Column:
-    """How often some frequent letters occur in a line, modulo 32, 5 bits each, below the line's
-    length modulo 8. One edit changes
-    the counts by 2 in all at most, so they rule out most pairs before these are made."""
-    packed = F.length(line).bitwiseAND(F.lit(7)).cast("long")
-    for letter in LETTERS:  # of one byte each; bytes need no counting, characters do
-        n = F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(letter)))
-        packed = F.shiftleft(packed, 5).bitwiseOR(n.bitwiseAND(F.lit(31)).cast("long"))
-    return packed
+    """How often letters and digits occur in a line, modulo 32: 5 bits each, 12 to a number."""
+    packed = []
+    for low in range(0, len(COUNTED), 12):
+        counts = F.lit(0).cast("long")
+        for letter in COUNTED[low:low + 12]:  # of one byte each, so bytes can be counted
+            n = F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(letter)))
+            counts = F.shiftleft(counts, 5).bitwiseOR(n.bitwiseAND(F.lit(31)).cast("long"))
+        packed.append(counts)
+    return F.array(*packed)
 
 
 def letters_apart(a: str, b: str) -> Column:
-    """The least sum of differences that two packed letter counts allow."""
+    """The least sum of differences that two lines' letter counts allow. A replacement adds at
+    most 2 to it, an insertion or deletion 1."""
     total = F.lit(0)
-    for i in range(len(LETTERS)):
-        up = (F.shiftright(a, 5 * i) - F.shiftright(b, 5 * i)).bitwiseAND(F.lit(31))
+    for i in range(len(COUNTED)):
+        at, shift = divmod(i, 12)
+        up = (F.shiftright(F.get(a, F.lit(at)), 5 * shift)
+              - F.shiftright(F.get(b, F.lit(at)), 5 * shift)).bitwiseAND(F.lit(31))
         total = total + F.least(up, 32 - up)
     return total
 
 
-def segment_keys(line: str, length: str, edits: int) -> Column:
-    """Hashes of the ``edits + 1`` segments of a line, followed by those of all other substrings
-    by which it probes for lines of its own length or up to ``edits`` characters shorter.
-    ``length`` names the column with the length of the line."""
-    length, parts = F.col(length), edits + 1
+def may_be_close(edits: int) -> Column:
+    """Whether lengths and letter counts allow a line and an ``other_`` line to be close."""
+    return (letters_apart("letters", "other_letters")
+            <= 2 * edits - F.abs(F.col("length") - F.col("other_length")))
+
+
+def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """The lines with their ``length`` and ``keys``: hashes of the ``edits + 1`` segments of a
+    line, followed by those of all other substrings by which it probes for lines of its own
+    length or up to ``edits`` characters shorter."""
+    length, parts = F.col("length"), edits + 1
     own, others = [], []
     for shorter in range(edits + 1):
         total = length - shorter
@@ -77,9 +90,11 @@ def segment_keys(line: str, length: str, edits: int) -> Column:
             low = max(-i, shorter - (edits - i))
             high = min(i, shorter + (edits - i))
             for move in range(low, high + 1):
-                key = F.xxhash64(total, F.lit(i), F.substring(line, start + move, size))
+                key = F.xxhash64(total, F.lit(i), F.substring("line", start + move, size))
                 (own if shorter == 0 and move == 0 else others).append(key)
-    return F.array(*own, *others)
+    # Not within a condition: there, Spark would compute the common parts of the keys anew.
+    return (lines.withColumn("length", F.length("line"))
+            .withColumn("keys", F.array(*own, *others)))
 
 
 def let(value: Column, body) -> Column:
@@ -155,36 +170,68 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         without_common_start)), compare)
 
 
-def near_copies(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+def close_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``id`` of every line of ``pairs (id, earlier)`` that is at most ``edits`` away from the
+    earlier line. Pairs take long to compare, so they are dealt out evenly."""
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = texts.select("id", "line", "length", "letters")
+    others = lines.select(*[F.col(c).alias(f"other_{c}") for c in lines.columns])
+    return (pairs.repartition(tasks, "id", "earlier").distinct()
+            .join(sent(lines), "id").join(sent(others), F.col("earlier") == F.col("other_id"))
+            .where(may_be_close(edits))
+            .where(within_edits(F.col("line"), F.col("other_line"), edits))
+            .select("id").distinct())
+
+
+def meeting_lines(documents: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+    """``id, line, first`` of the lines that share a segment with a different line. ``distinct``
+    has ``id, place, text_hash, keys`` of each line once. No pairs are made to find them."""
+    index = distinct.select(F.col("id").alias("other"),
+                            F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
+    probes = distinct.select("id", F.explode("keys").alias("key"))
+    shared = stored(probes.join(index, (probes["key"] == index["key"])
+                                & (F.col("id") != F.col("other")), "left_semi")
+                    .select("key").distinct(), "shared-segments")
+    found = stored(distinct.select("id", "place", "text_hash", F.explode("keys").alias("key"))
+                   .join(sent(shared), "key", "left_semi")
+                   .select("id", "place", "text_hash").distinct(), "meeting-lines")
+    holders = stored(found.select(F.col("text_hash").alias("_hash")).distinct(), "line-holders")
+    texts = documents.join(sent(holders), F.xxhash64("text") == F.col("_hash"), "left_semi")
+    return (lines_of(texts).join(sent(found.select("id", "place")), ["id", "place"], "left_semi")
+            .groupBy("id", "line").agg(F.min("place").alias("first")))
+
+
+def near_copies(texts: DataFrame, edits: int) -> DataFrame:
     """``id`` of every line that is at most ``edits`` away from a different line with an earlier
-    first place. ``distinct`` has the ``id`` and ``line`` of each line once."""
-    keyed = stored(distinct.withColumn("length", F.length("line"))
-                   .select("id", letter_counts("line").alias("letters"),
-                           segment_keys("line", "length", edits).alias("keys")), "line-keys")
-    index = keyed.select(F.col("id").alias("other"), F.col("letters").alias("other_letters"),
+    first place. ``texts`` has ``id, line, first`` of each line once.
+
+    Every line is first compared with the earliest line that shares a segment with it, which
+    settles large families of near copies in as many comparisons as there are lines. Only what
+    is still open then meets all earlier lines that share a segment and have like letter counts.
+    """
+    texts = stored(with_segment_keys(texts, edits).withColumn("letters", letter_counts("line")),
+                   "line-texts")
+    members = texts.select("id", "first", F.explode("keys").alias("key"))
+    earliest = stored(members.groupBy("key").agg(F.min(F.struct("first", "id")).alias("least"),
+                                                 F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("key", F.col("least.id").alias("earlier")),
+                      "earliest-lines")
+    settled = stored(close_pairs(members.join(sent(earliest), "key").where("id != earlier")
+                                 .select("id", "earlier"), texts, edits), "settled-lines")
+    open_ = texts.join(sent(settled.withColumn("settled", F.lit(True))), "id", "left").select(
+        "id", "first", "length", "letters", "keys", F.col("settled").isNull().alias("open"))
+    index = open_.select(*[F.col(c).alias(f"other_{c}") for c in open_.columns if c != "keys"],
                          F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
-    probes = keyed.select("id", "letters", F.explode("keys").alias("key"))
-    close = letters_apart("letters", "other_letters") <= 2 * edits
-    # Lines of equal length probe for each other, so one direction is enough.
-    top = 5 * len(LETTERS)
-    once = ((F.shiftright("letters", top) != F.shiftright("other_letters", top))
-            | (F.col("id") < F.col("other")))
-    pairs = stored(probes.join(index, (probes["key"] == index["key"])
-                               & (F.col("id") != F.col("other")) & once & close)
-                   .select(F.least("id", "other").alias("id"),
-                           F.greatest("id", "other").alias("other")).distinct(), "line-pairs")
-    ids = stored(pairs.select("id").union(pairs.select("other")).distinct(), "line-ids")
-    texts = stored(lines.select("id", "line", "place").join(sent(ids), "id", "left_semi")
-                   .groupBy("id", "line").agg(F.min("place").alias("first")), "line-texts")
-    others = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"),
-                          F.col("first").alias("other_first"))
-    # The pairs are few but each takes long, so they are dealt out evenly.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (pairs.repartition(tasks, "id", "other")
-            .join(sent(texts), "id").join(sent(others), "other")
-            .where(within_edits(F.col("line"), F.col("other_line"), edits))
-            .select(F.when(F.col("first") > F.col("other_first"), F.col("id"))
-                    .otherwise(F.col("other")).alias("id")).distinct())
+    probes = open_.select("*", F.explode("keys").alias("key")).drop("keys")
+    later = F.col("first") > F.col("other_first")
+    # Lines of equal length probe for each other, so the later one's probe is enough.
+    wanted = F.when(later, F.col("open")).otherwise(
+        F.col("other_open") & (F.col("length") != F.col("other_length")))
+    pairs = (probes.join(index, (probes["key"] == index["key"])
+                         & (F.col("id") != F.col("other_id")) & wanted & may_be_close(edits))
+             .select(F.when(later, F.col("id")).otherwise(F.col("other_id")).alias("id"),
+                     F.when(later, F.col("other_id")).otherwise(F.col("id")).alias("earlier")))
+    return settled.union(close_pairs(pairs, texts, edits))
 
 
 def repeated_lines(documents: DataFrame, edits: int = EDITS,
@@ -196,18 +243,19 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS,
     characters go only if equal. Blank lines always stay. Rows that share an id count as one
     document; a null id comes last.
     """
-    lines = lines_of(documents)
-    repeated = stored(lines.groupBy("id", "id2").agg(F.min("place").alias("first"),
-                                                     F.count(F.lit(1)).alias("n"))
-                      .where("n > 1").select("id", "id2", "first"), "repeated-lines")
-    distinct = (lines.where(F.length("line") >= least_chars)
-                .select("id", "id2", "place", "line")
-                .join(sent(repeated), ["id", "id2"], "left")
-                .where("first IS NULL OR place = first").select("id", "line"))
-    near = near_copies(lines, distinct, edits).withColumn("near", F.lit(True))
-    marked = stored(repeated.join(near, "id", "full"), "marked-lines")
-    gone = (lines.select("doc_id", "text_hash", "line_no", "id", "id2", "place")
-            .join(sent(marked.withColumnRenamed("id2", "_id2")), "id")
+    lines = stored(with_segment_keys(lines_of(documents), edits).drop("line")
+                   .withColumn("row", F.monotonically_increasing_id()), "lines")
+    repeated = stored(lines.groupBy("id", "id2")
+                      .agg(F.min("place").alias("first"), F.min_by("row", "place").alias("stays"),
+                           F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").drop("n"), "repeated-lines")
+    distinct = (lines.where(F.col("length") >= least_chars)
+                .join(sent(repeated), ["id", "id2"], "left").where("stays IS NULL OR row = stays")
+                .select("id", "place", "text_hash", "keys"))
+    near = near_copies(meeting_lines(documents, distinct, edits), edits)
+    marked = stored(repeated.drop("stays").join(near.withColumn("near", F.lit(True)), "id", "full"),
+                    "marked-lines")
+    gone = (lines.drop("keys", "length", "row").join(sent(marked.withColumnRenamed("id2", "_id2")), "id")
             .where("near OR (id2 = _id2 AND place != first)"))
     return (gone.groupBy("doc_id", "text_hash")
             .agg(F.sort_array(F.collect_set("line_no")).alias("removed")))

@@ -16,10 +16,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Most rows of a helper table that are sent to every task; larger ones are shuffled.
-SENT_ROWS = 2_000_000
+#: Most bytes of a helper table that are sent to every task; larger ones are shuffled.
+SENT_BYTES = 64_000_000
 
 
 def sent(table: DataFrame) -> DataFrame:
-    """A stored table of short rows, marked to be sent to all tasks if it has few of them."""
-    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+    """A stored table, marked to be sent to all tasks if its rows are small in all. Every value
+    counts 8 bytes, texts and binary values their length besides."""
+    width = F.lit(8 * len(table.columns) + 16)
+    for field in table.schema:
+        if field.dataType.typeName() in ("string", "binary"):
+            width = width + F.coalesce(F.octet_length(field.name), F.lit(0))
+    size = table.agg(F.sum(width.cast("long"))).first()[0] or 0
+    return F.broadcast(table) if size <= SENT_BYTES else table
