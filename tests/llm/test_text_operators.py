@@ -62,18 +62,17 @@ def test_exact_duplicates_keep_one_row_of_each_text(documents, empty):
     assert exact_dedup.equal_texts(empty).count() == 0
 
 
-def test_edit_distance_matches_dynamic_programming(spark):
-    rng = random.Random(1)
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
 
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            new = [i]
-            for j, y in enumerate(b, 1):
-                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
-            row = new
-        return row[-1]
 
+def test_edit_distance_matches_dynamic_programming(spark):
+    rng = random.Random(1)
     pairs = []
     for _ in range(300):
         a = "".join(rng.choice("abñ") for _ in range(rng.randrange(30)))
@@ -84,7 +83,7 @@ def test_edit_distance_matches_dynamic_programming(spark):
         pairs.append((a, "".join(b)))
     got = spark.createDataFrame(pairs, "a string, b string").select(
         "a", "b", line_dedup.within_edits(F.col("a"), F.col("b"), 2).alias("near")).collect()
-    assert all(r.near == (distance(r.a, r.b) <= 2) for r in got)
+    assert all(r.near == (edit_distance(r.a, r.b) <= 2) for r in got)
 
 
 def test_repeated_and_nearly_repeated_lines_go(spark, documents, empty):
@@ -100,6 +99,25 @@ def test_repeated_and_nearly_repeated_lines_go(spark, documents, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_families_of_near_lines_match_brute_force(spark):
+    """Lines made up for the test: two templates with up to four random edits each."""
+    rng = random.Random(9)
+    lines = []
+    for template in ("order 1000 was sent to the customer on a rainy day", "é" * 20 + "ab" * 15):
+        for _ in range(60):
+            chars = list(template)
+            for _ in range(rng.randrange(5)):
+                at = rng.randrange(len(chars))
+                chars[at:at + rng.randrange(2)] = rng.choice(["", "x", "7", "é", "😀"])
+            lines.append("".join(chars))
+    rng.shuffle(lines)
+    gone = {i for i, line in enumerate(lines)
+            if any(edit_distance(line, other) <= 2 for other in lines[:i])}
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert 10 < len(gone) < 115
+    assert {r.doc_id for r in line_dedup.repeated_lines(df).collect()} == gone
+
+
 def runs_of(text, n=5):
     words = re.findall(r"[^ \t-\r]+", text or "")
     return {tuple(words[i:i + n]) for i in range(max(len(words) - n + 1, min(1, len(words))))}
