@@ -4,8 +4,9 @@ Equal lines are found by a 128-bit hash. For near copies, every distinct line of
 characters is cut into one segment more than the edits allowed. If two lines are that close, one
 segment of the shorter is unchanged in the longer, near its own place; so the segments are
 indexed by length and number, and each line probes the index with the few substrings that can
-match. The pairs found are verified by an edit distance that keeps one bit for each diagonal of
-the band. All of it uses Spark's own functions.
+match. Every line that shares a segment is compared with the earliest such line first, and only
+what that leaves open is paired with further lines. Pairs are verified by an edit distance that
+keeps one bit for each diagonal of the band. All of it uses Spark's own functions.
 """
 
 from __future__ import annotations
