@@ -9,6 +9,7 @@ from eventide.functions.text import name_key, nfc, url_host
 from eventide.operators.topk import top_k_with_ties
 from eventide.plans.events import count_rows, flat_event_table, present
 from eventide.plans.flat_events_sql import with_flat_events
+from eventide.session import checkpoint_root
 
 
 def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,9 @@ def source_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     per_host = hosts.groupBy("host").agg(F.min("Day").alias("first_day"),
                                          F.max("Day").alias("last_day"),
                                          count_rows().alias("events"))
-    # The total is a scalar subquery over the per-host rows, so it reuses their shuffle.
+    # Both the rows and their total start from the checkpoint, so the archive is read once.
+    checkpoint_root(spark)
+    per_host = per_host.checkpoint()
     total = per_host.agg(F.sum("events")).scalar()
     return per_host.withColumn("share", F.col("events") / total)
 
