@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.graph import bfs_hops, connected_components, pagerank
 from eventide.plans.events import count_rows, flat_event_table, present
+from eventide.session import checkpoint_root
 
 
 def country_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,8 @@ def country_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = flat.groupBy(F.col("Actor1CountryCode").alias("src"),
                          F.col("Actor2CountryCode").alias("dst")).agg(
         count_rows().cast("double").alias("weight"))
+    checkpoint_root(spark)
+    pairs = pairs.checkpoint()  # nodes and edges both start from here
     nodes = (pairs.select(F.col("src").alias("node"))
              .union(pairs.select(F.col("dst").alias("node"))).distinct())
     edges = pairs.filter(F.col("src") != F.col("dst"))
