@@ -2,27 +2,31 @@
 
 The documents of each source are laid end to end in a shuffled order and cut into blocks of
 equally many words. The mix is a sequence of slots. Slot ``t`` belongs to the source whose share
-of the cumulative weights holds the point ``t / golden ratio`` modulo 1, so every stretch of the
-mix is close to the target weights. The slots of a source are ranked and take its blocks in turn,
+of all needed slots holds the point ``t / golden ratio`` modulo 1, so every stretch of the mix is
+close to the target weights. The slots of a source are ranked and take its blocks in turn,
 from the start again once all are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.packing import WORD, word_count
 from eventide.llm.stored import stored
 from eventide.sources.tables import read_table
 
-GOLDEN = 0.6180339887498949
+#: Points are whole numbers on a circle. Circle and step are neighbouring Fibonacci numbers, whose
+#: ratio is the golden one, so points are exact and none comes twice.
+CIRCLE, STEP = 956_722_026_041, 591_286_729_879
+#: Slot numbers are multiplied in two halves, which keeps products below 2**63.
+HALF = 1 << 20
 #: Parts of a source's shuffled order that are summed separately.
 PARTS = 4096
 #: Slots that are ranked together.
 STRETCH = 1 << 16
-#: Cells of the unit interval through which points find their source.
-CELLS = 1024
+#: Length of the parts of the circle in which points find their source.
+CELL = CIRCLE // 1024 + 1
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: float,
@@ -56,25 +60,43 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: floa
                 .alias("target")))
 
 
+def needed_slots(block: int) -> Column:
+    """How many slots fill a source's target: all blocks of every whole round, the last of them
+    shorter, and those of the round that the target ends in."""
+    size, target = F.col("source_size"), F.round("target").cast("long")
+    rounds = F.floor(target / size)
+    return F.when(target > 0, rounds * F.ceil(size / block)
+                  + F.ceil((target - rounds * size) / block)).otherwise(0).cast("long")
+
+
 def scheduled_slots(targets: DataFrame, block: int) -> DataFrame:
-    """The source of every slot and the slot's rank within it: ``slot, source_no, rank``. There
-    are a quarter more slots than the targets fill, so that no source falls short by chance."""
+    """The source of every slot and the slot's rank within it: ``slot, source_no, rank``.
+
+    A source's share of the unit interval is its part of all needed slots. Points that advance by
+    the golden ratio come back to a share of width ``w`` after less than ``2 / w`` steps, so twice
+    the needed slots give every source, however small, all that it needs.
+    """
     spark = targets.sparkSession
-    every = Window.partitionBy()
-    share = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("target").over(every)
-    spans = (targets.where("target > 0")
-             .select("source_no", (F.sum("target").over(share) / total).alias("high"),
-                     (F.col("target") / total).alias("width"))
-             .withColumn("low", F.lag("high", 1, 0.0).over(Window.orderBy("source_no")))
-             .withColumn("cell", F.explode(F.sequence(
-                 F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS)))))
-    words = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
-    slots = (spark.range(0, round(1.25 * words / block) + 64).withColumnRenamed("id", "slot")
-             .withColumn("point", (F.col("slot") + 0.5) * GOLDEN)
-             .withColumn("point", F.col("point") - F.floor("point"))
-             .withColumn("cell", F.floor(F.col("point") * CELLS)))
-    placed = (slots.join(spans, "cell").where("point >= low AND point < high")
+    needs = targets.select("source_no", needed_slots(block).alias("need")).where("need > 0")
+    total = needs.agg(F.coalesce(F.sum("need"), F.lit(0))).first()[0]
+    before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    low = F.coalesce(F.sum("need").over(before), F.lit(0)) / F.lit(max(total, 1))
+    starts = (needs.withColumn("point", F.floor(low * CIRCLE))
+              .withColumn("next", F.lead("point", 1, CIRCLE).over(Window.orderBy("source_no")))
+              # A source is named again at the start of every cell that it reaches into.
+              .withColumn("cell", F.explode(F.sequence(
+                  F.floor(F.col("point") / CELL), F.floor((F.col("next") - 1) / CELL))))
+              .select("cell", F.greatest("point", F.col("cell") * CELL).alias("point"),
+                      F.lit(-1).cast("long").alias("slot"), "source_no"))
+    high, rest = F.floor(F.col("slot") / HALF), F.col("slot") % HALF
+    slots = (spark.range(0, 2 * total + 2).withColumnRenamed("id", "slot")
+             .withColumn("point", (high * (HALF * STEP % CIRCLE) + rest * STEP) % CIRCLE)
+             .select(F.floor(F.col("point") / CELL).alias("cell"), "point", "slot",
+                     F.lit(None).cast("int").alias("source_no")))
+    upto = Window.partitionBy("cell").orderBy("point", "slot")
+    placed = (starts.union(slots)
+              .withColumn("source_no", F.last("source_no", ignorenulls=True).over(upto))
+              .where("slot >= 0")
               .select("slot", "source_no", F.floor(F.col("slot") / STRETCH).alias("stretch")))
     earlier = (Window.partitionBy("source_no").orderBy("stretch")
                .rowsBetween(Window.unboundedPreceding, -1))

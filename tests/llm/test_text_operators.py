@@ -202,6 +202,18 @@ def test_mix_meets_targets(documents, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_small_sources_reach_their_targets(spark):
+    sizes = [(i, "m", 500) for i in range(4000)]
+    small = {f"{c}{n}": n for c in "az" for n in (1, 50, 100, 300)}
+    small |= {f"k{i:03}": 1 + i for i in range(200)}
+    sizes += [(5000 + i, source, n) for i, (source, n) in enumerate(small.items())]
+    mix = mixing.mixture(spark.createDataFrame(sizes, "doc_id bigint, source string, size long"))
+    got = mix.groupBy("source", "target").agg(F.sum("words").alias("taken")).collect()
+    assert len(got) == len(small) + 1
+    assert all(r.taken == round(r.target) for r in got)
+    assert all(r.taken == 2 * small[r.source] for r in got if r.source in small)
+
+
 def test_packed_sequences_hold_every_word_once(documents, empty):
     rows = packing.packed_sequences(documents, (64, 256, 1024)).collect()
     words = Counter(w for r in documents.collect() for w in re.findall(r"[^ \t-\r]+", r.text or ""))
