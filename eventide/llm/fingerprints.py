@@ -1,9 +1,9 @@
 """Document fingerprints by winnowing.
 
-Every run of five words gets a hash, rolled up from the hashes of its words. Of every 16
-neighbouring hashes the least is chosen, the rightmost one of equals, together with its position.
-So any passage of 20 words that two texts share puts at least one common hash into both
-fingerprints.
+Every pair of neighbouring words gets a hash, rolled up from the hashes of its words. Of every two
+neighbouring hashes the lesser is chosen, the right one of equals, together with its position.
+So any passage of three words that two texts share puts at least one common hash into both
+fingerprints, and half of a short text is enough to find it again.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from eventide.sources.tables import read_table
 
-GRAM = 5
-WINDOW = 16
+GRAM = 2
+WINDOW = 2
 #: A choice is one number: 32 bits of hash above 31 bits that fall as the position rises.
 PLACE_BITS = 31
 LAST_PLACE = (1 << PLACE_BITS) - 1
@@ -28,21 +28,19 @@ def _shifted(a: str, by: int) -> Column:
 
 def with_choices(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the winnowed hashes of column ``text`` as an array ``name`` of choices, in order of
-    position. A text of fewer than five words is one run; an empty text has none."""
+    position. A single word is a run of its own; an empty text has none."""
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     df = df.withColumn(name, F.transform(words, lambda w: F.xxhash64(w)))
     df = df.withColumn("_words", F.col(name))
-    for shift in (1, 2):  # hashes of 2, then 4 words
-        df = df.withColumn(name, F.zip_with(name, _shifted(name, shift),
+    for shift in range(1, GRAM):  # hashes of 2, 3, ... words
+        df = df.withColumn(name, F.zip_with(name, _shifted("_words", shift),
                                             lambda a, b: F.xxhash64(a, b)))
-    df = df.withColumn(name, F.slice(F.zip_with(name, _shifted("_words", GRAM - 1),
-                                                lambda a, b: F.xxhash64(a, b)),
-                                     1, _runs("_words", GRAM)))
+    df = df.withColumn(name, F.slice(name, 1, _runs("_words", GRAM)))
     df = df.withColumn(name, F.transform(name, lambda h, i: F.shiftleft(
         h.bitwiseAND(F.lit(0xFFFFFFFF)), PLACE_BITS).bitwiseOR(F.lit(LAST_PLACE) - i)))
     df = df.withColumn("_runs", F.size(name))
     shift = 1
-    while shift < WINDOW:  # least of 2, 4, 8, 16 neighbours; least() passes over nulls
+    while shift < WINDOW:  # least of 2, 4, ... neighbours; least() passes over nulls
         df = df.withColumn(name, F.zip_with(name, _shifted(name, shift),
                                             lambda a, b: F.least(a, b)))
         shift *= 2

@@ -180,6 +180,15 @@ def test_edited_text_ends_in_the_next_document(spark, tmp_path):
     assert {r.doc_id: r.edited_sha256 for r in got} == want
 
 
+def test_half_of_a_short_text_is_found_again(spark, tmp_path):
+    rng = random.Random(6)
+    rows = [(n, " ".join(f"w{rng.randrange(10_000):04}" for _ in range(n))) for n in range(8, 40)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    got = fingerprints.document_fingerprints(spark, str(tmp_path)).collect()
+    assert len(got) == 32 and all(r.near_edited > 0 for r in got)
+
+
 def test_mix_meets_targets(documents, empty):
     rng = random.Random(3)
     spark = documents.sparkSession
