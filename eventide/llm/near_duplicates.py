@@ -96,10 +96,11 @@ def text_features(documents: DataFrame) -> DataFrame:
                                    "signature binary"))
 
 
-def leader_links(link: float):
+def leader_links(link: float, covered: float = THRESHOLD):
     """A function that groups the sets of one bucket around leaders. Whatever has a similarity of
     ``link`` to the same leader is connected; every set gets one link ``a, b`` to the first set of
-    what it is connected to. ``leads`` marks leaders."""
+    what it is connected to. ``leads`` marks leaders. A set with a similarity of ``covered`` to a
+    leader does not become one."""
 
     def group(sets: pd.DataFrame) -> pd.DataFrame:
         sets = sets.sort_values("set_id")
@@ -109,7 +110,7 @@ def leader_links(link: float):
         while open_.any():
             leader = int(open_.argmax())
             near = (signed == signed[leader]).mean(1)
-            open_ &= near < THRESHOLD
+            open_ &= near < covered
             open_[leader], leads[leader] = False, True
             joined = np.unique(group_of[near >= link])
             group_of[np.isin(group_of, joined)] = joined[0]
@@ -134,14 +135,23 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     links = stored(buckets.join(sets.select("set_id", "signature"), "set_id")
                    .groupBy("bucket", "part")
                    .applyInPandas(leader_links(2 * THRESHOLD - 1 - SLACK), schema), "near-links")
-    # Leaders of the parts of a large bucket meet once more; what they stand for may be another
-    # step away on either side.
+    # Leaders of the parts of a large bucket meet once more, each with each; what they stand for
+    # may be another step away on either side. There can be as many leaders as sets, so they meet
+    # in pairs of blocks, which together hold no more than a part.
     split = buckets.where(F.col("n") > BUCKET).select("bucket").distinct()
-    leaders = (links.where("leads").join(split, "bucket")
-               .select("bucket", F.col("b").alias("set_id"))
-               .join(sets.select("set_id", "signature"), "set_id"))
-    across = leaders.groupBy("bucket").applyInPandas(
-        leader_links(3 * THRESHOLD - 2 - SLACK), schema)
+    leaders = links.where("leads").join(split, "bucket").select("bucket", F.col("b")
+                                                                .alias("set_id"))
+    count = F.count(F.lit(1))
+    blocks = leaders.groupBy("bucket").agg(F.when(count <= BUCKET, 1).otherwise(
+        F.ceil(2 * count / BUCKET)).cast("int").alias("blocks"))
+    across = (leaders.join(blocks, "bucket").join(sets.select("set_id", "signature"), "set_id")
+              .withColumn("block", F.pmod(F.xxhash64("set_id", F.lit(1)), "blocks").cast("int"))
+              .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .where("blocks = 1 OR partner != block")
+              .select("bucket", "set_id", "signature", F.least("block", "partner").alias("low"),
+                      F.greatest("block", "partner").alias("high"))
+              .groupBy("bucket", "low", "high")
+              .applyInPandas(leader_links(3 * THRESHOLD - 2 - SLACK, covered=2), schema))
     return links.union(across).where("a != b").select("a", "b").distinct()
 
 

@@ -151,6 +151,31 @@ def test_hot_group_is_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.class_size, r.links) for r in got} == {(0, 30, 29)}
 
 
+def test_pages_of_one_template_meet_in_bounded_groups(spark, monkeypatch):
+    """Pages about 0.7 alike, none near another but for one pair: each of them leads."""
+    monkeypatch.setattr(near_duplicates, "BUCKET", 20)
+    make = near_duplicates.leader_links
+
+    def bounded(*args, **options):
+        group = make(*args, **options)
+
+        def checked(sets):
+            if len(sets) > 40:
+                raise ValueError(f"{len(sets)} sets in one group")
+            return group(sets)
+        return checked
+
+    monkeypatch.setattr(near_duplicates, "leader_links", bounded)
+    rng = random.Random(8)
+    template = sentence(rng, 280)
+    texts = [f"{template} {sentence(rng, 60)}" for _ in range(150)]
+    texts.append(texts[70] + " changed")
+    got = near_duplicates.near_duplicate_classes(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.key: (r.class_id, r.links) for r in got} == {
+        i: (70, 1) if i in (70, 150) else (i, 0) for i in range(151)}
+
+
 def test_fingerprints_match_plain_winnowing(documents, empty):
     rows = fingerprints.add_fingerprint(documents).collect()
     by_text = {}
