@@ -4,8 +4,8 @@ at least 0.8, found with a MinHash LSH forest and verified exactly.
 1. Every text gets its set of runs, a digest of the set and a MinHash signature. Texts with the
    same set are copies and go on as one.
 2. The signature is cut into the keys of 16 prefix trees. Two sets meet in a tree if they share a
-   prefix. The prefix starts at full length and is shortened until a pair at the threshold meets
-   in some tree with the wanted probability.
+   prefix. Its length is the same for all sets: the greatest at which a pair at the threshold
+   meets in some tree with the wanted probability.
 3. Sets that meet are grouped around leaders by the similarity of their signatures. A set within
    the threshold of a leader needs no group of its own, and leaders link to whatever could, by
    the triangle inequality, be near to such a set. So near pairs end up connected without listing
