@@ -89,7 +89,8 @@ def phrase_index(documents: DataFrame, shard_words: int = SHARD_WORDS) -> DataFr
         if texts:
             yield pd.DataFrame([shard_row(shard, doc_ids, texts)], columns=names)
 
-    return documents.select("doc_id", "text").mapInPandas(build, INDEX_SCHEMA)
+    # As text, pandas keeps ids whole beside nulls.
+    return documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(build, INDEX_SCHEMA)
 
 
 def query_blocks(items: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
