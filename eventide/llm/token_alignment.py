@@ -33,7 +33,7 @@ from eventide.sources.tables import read_table
 ship_with_tasks(__name__)
 
 #: Characters that are aligned at once, and links and documents after which a block is closed.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 BLOCK_LINKS = 1 << 22
 BLOCK_DOCS = 1 << 16
 #: Token pairs from which the equal tokens of a group are counted first.
