@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.graph import bfs_hops, connected_components, pagerank
-from eventide.plans.events import count_rows, flat_event_table, present
+from eventide.plans.events import count_rows, count_when, flat_event_table, present
 from eventide.session import checkpoint_root
 
 
@@ -48,27 +48,25 @@ def actor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 "size")
 
 
-def most_active_country(flat: DataFrame) -> DataFrame:
-    """The country named most often as first or second actor (ties: least code)."""
-    named = (flat.select(F.col("Actor1CountryCode").alias("c"))
-             .union(flat.select(F.col("Actor2CountryCode").alias("c")))
-             .filter(present("c")))
-    return (named.groupBy("c").agg(count_rows().alias("n"))
-            .orderBy(F.col("n").desc(), "c").limit(1))
-
-
 def conflict_reach(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Hops of material conflict (quad class 4) from a source country to every country it
     reaches, on directed edges from first to second actor country.
 
-    The source defaults to the most active country: the one named most often as an actor.
+    The source defaults to the most active country: the one named most often as an actor, the
+    least code among equals. The events are counted once by country pair, which gives both.
     """
-    flat = flat_event_table(spark, data_dir)
+    pairs = (flat_event_table(spark, data_dir)
+             .groupBy(F.col("Actor1CountryCode").alias("src"),
+                      F.col("Actor2CountryCode").alias("dst"))
+             .agg(count_rows().alias("n"), count_when(F.col("QuadClass") == 4).alias("conflicts")))
+    checkpoint_root(spark)
+    pairs = pairs.checkpoint()
     if source is None:
-        source = most_active_country(flat).first()["c"]
-    conflict = flat.filter((F.col("QuadClass") == 4) & present("Actor1CountryCode")
-                           & present("Actor2CountryCode"))
-    edges = conflict.select(F.col("Actor1CountryCode").alias("src"),
-                            F.col("Actor2CountryCode").alias("dst")).distinct()
+        named = (pairs.select(F.explode(F.array("src", "dst")).alias("country"), "n")
+                 .filter(present("country")).groupBy("country").agg(F.sum("n").alias("n")))
+        first = named.orderBy(F.desc("n"), "country").first()
+        source = first["country"] if first else ""
+    edges = pairs.filter((F.col("conflicts") > 0) & present("src") & present("dst")
+                         ).select("src", "dst")
     return bfs_hops(edges, source).select(F.col("node").alias("country"),
                                           F.col("hops").cast("int").alias("hops"))

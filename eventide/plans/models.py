@@ -102,15 +102,17 @@ def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     history, from its first month to the last month of the archive; months without events
     count as 0.
 
-    The next month is the same for all countries. An event dated after the month in which it was
-    added is misdated and left out. Events are reduced to one row per country and month first,
+    The next month is the same for all countries. Months have six digits. An event dated after the
+    month in which it was added is misdated and left out; one without that month counts. Events
+    are reduced to one row per country and month first,
     and the months without events enter the trend through its sums, not as rows.
     """
     month = F.col("MonthYear") % 100
     added = F.substring("DATEADDED", 1, 6).try_cast("bigint")
     monthly = (flat_event_table(spark, data_dir)
                .filter(present("ActionGeo_CountryCode") & month.between(1, 12)
-                       & (F.col("MonthYear") > 0) & (F.col("MonthYear") <= added))
+                       & F.col("MonthYear").between(100_001, 999_912)
+                       & F.coalesce(F.col("MonthYear") <= added, F.lit(True)))
                .groupBy("ActionGeo_CountryCode", "MonthYear").agg(count_rows().alias("events"))
                .withColumn("m", F.floor(F.col("MonthYear") / 100) * 12 + month - 1))
     sums = monthly.groupBy("ActionGeo_CountryCode").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from eventide.session import scratch_dir
 from eventide.sources.storage import write_owned
 from eventide.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 NESTED_COLUMNS = [f.name for f in NESTED_EVENT_TYPE.fields]
 NESTED_TABLE = "nested_events"
 
@@ -26,8 +30,10 @@ def import_nested(lines: DataFrame, table_name: str = NESTED_TABLE) -> tuple[Dat
 
 
 def import_events_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested import of all event lines, registered as ``nested_events``."""
-    nested, _ = import_nested(event_lines(spark, data_dir))
+    """Nested import of all event lines, registered as ``nested_events``. The row count is
+    logged."""
+    nested, rows = import_nested(event_lines(spark, data_dir))
+    LOG.info("%s holds %d rows", NESTED_TABLE, rows)
     return nested
 
 

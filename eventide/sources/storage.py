@@ -1,18 +1,25 @@
-"""Small filesystem helpers for folders that jobs manage themselves (table versions,
-progress markers). Local paths use the OS; URIs go through ``pyarrow.fs``, which speaks
-HDFS, S3 and GCS."""
+"""Small filesystem helpers for folders that jobs manage themselves (table versions, progress
+markers). They use the filesystems of the running Spark session, so a path means the same here as
+in ``spark.read``: one without a scheme lies on Spark's default filesystem."""
 
 from __future__ import annotations
 
-import os
+import uuid
 
-from eventide.session import is_local_path, local_path
+from pyspark.sql import SparkSession
 
 
 def _fs(path: str):
-    """The filesystem of a URI and the path in it. Spark's ``s3a`` and ``s3n`` are S3."""
-    from pyarrow import fs as pafs
-    return pafs.FileSystem.from_uri(s3_uri(path))
+    """The filesystem of a path, and the path in it."""
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def qualified(path: str) -> str:
+    """The path with its scheme, for tasks that open it without Spark."""
+    filesystem, found = _fs(path)
+    return filesystem.makeQualified(found).toString()
 
 
 def s3_uri(path: str) -> str:
@@ -21,72 +28,58 @@ def s3_uri(path: str) -> str:
     return f"s3://{rest}" if sep and scheme in ("s3a", "s3n") else path
 
 
-def list_names(path: str) -> list[str]:
-    """Names of the entries directly inside a folder; empty when it does not exist."""
-    if is_local_path(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    from pyarrow import fs as pafs
-    filesystem, inner = _fs(path)
-    infos = filesystem.get_file_info(pafs.FileSelector(inner, allow_not_found=True))
-    return sorted(os.path.basename(i.path) for i in infos)
-
-
 def exists(path: str) -> bool:
     """Whether a file or folder exists."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    from pyarrow import fs as pafs
-    filesystem, inner = _fs(path)
-    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+    filesystem, found = _fs(path)
+    return filesystem.exists(found)
+
+
+def list_names(path: str) -> list[str]:
+    """Names of the entries directly inside a folder; empty when it does not exist."""
+    filesystem, found = _fs(path)
+    if not filesystem.exists(found):
+        return []
+    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(found))
 
 
 def write_text(path: str, text: str) -> None:
     """Write a small text file (markers), creating parent folders."""
-    if is_local_path(path):
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        with open(p, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return
-    filesystem, inner = _fs(path)
-    filesystem.create_dir(os.path.dirname(inner), recursive=True)
-    with filesystem.open_output_stream(inner) as fh:
-        fh.write(text.encode("utf-8"))
-
+    filesystem, found = _fs(path)
+    _fill(filesystem.create(found, True), text)
 
-def read_text(path: str) -> str | None:
-    """Contents of a small text file, or None when it is missing."""
-    if not exists(path):
-        return None
-    if is_local_path(path):
-        with open(local_path(path), encoding="utf-8") as fh:
-            return fh.read()
-    filesystem, inner = _fs(path)
-    with filesystem.open_input_stream(inner) as fh:
-        return fh.read().decode("utf-8")
 
+def publish_text(path: str, text: str) -> None:
+    """Write a new small text file that gets its name only when it is complete. A file of that
+    name is an error, so of two writers one loses."""
+    filesystem, final = _fs(path)
+    folder, name = path.rpartition("/")[::2]
+    _, draft = _fs(f"{folder}/.{name}.{uuid.uuid4().hex}")
+    _fill(filesystem.create(draft, False), text)
+    if filesystem.exists(final) or not filesystem.rename(draft, final):
+        filesystem.delete(draft, False)
+        raise FileExistsError(path)
 
-OWNER_MARKER = "_WRITTEN_BY_EVENTIDE"
 
+def _fill(out, text: str) -> None:
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
-def _marker(path: str) -> str:
-    """The file beside an output folder that says what this library writes there."""
-    return f"{path.rstrip('/')}{OWNER_MARKER}"
 
+def read_text(path: str) -> str | None:
+    """Contents of a small text file, or None when it is missing."""
+    filesystem, found = _fs(path)
+    if not filesystem.exists(found):
+        return None
+    data = filesystem.open(found)
+    try:
+        return bytes(data.readAllBytes()).decode("utf-8")
+    finally:
+        data.close()
 
-def output_mode(path: str, kind: str) -> str:
-    """Save mode for writing ``kind`` output to ``path`` without touching foreign data.
 
-    A missing folder is written fresh. A folder to which this library has begun to write the
-    same kind of output is replaced, so reruns overwrite their own copy, also after a write that
-    failed. Any other existing folder is refused.
-    """
-    if not exists(path):
-        return "errorifexists"
-    if read_text(_marker(path)) == kind:
-        return "overwrite"
-    raise FileExistsError(f"{path} exists and was not written by this library as {kind}")
+OWNER_MARKER = "_WRITTEN_BY_EVENTIDE"
 
 
 def mark_output(path: str, kind: str) -> None:
@@ -95,9 +88,31 @@ def mark_output(path: str, kind: str) -> None:
 
 
 def write_owned(writer, path: str, kind: str) -> None:
-    """Mark ``path`` as this library's own and run ``writer(mode)``, a DataFrame writer call,
-    under ``output_mode``. The marker stands beside the folder, so replacing the folder or a
-    failure on the way does not lose it."""
-    mode = output_mode(path, kind)
-    write_text(_marker(path), kind)
-    writer(mode)
+    """Run ``writer(mode)``, a DataFrame writer call, without touching data of others.
+
+    A missing folder is written fresh. What this library wrote to ``path`` as the same ``kind``
+    is replaced, so a rerun overwrites its own copy. A file beside the folder holds the mark of
+    the output, and a finished folder holds it too: a folder that somebody put in its place lacks
+    the mark and is refused. So is any other existing folder, except for what a write that was
+    stopped has left, which is empty or holds Spark's temporary files.
+    """
+    path = path.rstrip("/")
+    beside, inside = f"{path}{OWNER_MARKER}", f"{path}/{OWNER_MARKER}"
+    mark = read_text(beside) or ""
+    ours = mark.startswith(f"{kind} ")
+    if exists(path):
+        names = list_names(path)
+        stopped = OWNER_MARKER not in names and (not names or "_temporary" in names)
+        if not ours or not (stopped or read_text(inside) == mark):
+            raise FileExistsError(f"{path} exists and was not written by this library as {kind}")
+        mode = "overwrite"
+    else:
+        mode = "errorifexists"
+    if not ours:
+        mark = f"{kind} {uuid.uuid4().hex}"
+        write_text(beside, mark)
+    try:
+        writer(mode)
+    finally:
+        if exists(path):
+            write_text(inside, mark)

@@ -16,12 +16,13 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from eventide.operators.parse import read_events_nested
-from eventide.plans import archives
+from eventide.plans import archives, formats, graphs, models
 from eventide.plans.line_quality import classify_lines, latest_versions
 from eventide.plans.loading import append_to_table, load_events, register_table
 from eventide.plans.nested import NESTED_COLUMNS, merge_into_versioned, merge_updates
 from eventide.sources.text_files import scan_text, scan_year_range
 from eventide.streaming import jobs
+from tests.event_rows import flat_lines
 
 FLAT_NAMES = [
     "EventId", "Day", "MonthYear", "Year", "FractionDate",
@@ -281,8 +282,9 @@ def test_scan_text_ends_lines_at_any_terminator(spark, tmp_out):
 
 
 def test_repack_keeps_all_bytes_and_survives_a_stop(spark, tmp_out):
-    # Made-up archive: two members of the same name, and a byte that is not UTF-8.
-    content = _zip({"p1/1995.csv": b"a\n", "p2/1995.csv": b"b\xff\nc"})
+    # Made-up archive: two members of the same name, one without a year, and a byte that is not
+    # UTF-8.
+    content = _zip({"p1/1995.csv": b"a\n", "p2/1995.csv": b"b\xff\nc", "extra.csv": b"d\n"})
     listing = spark.createDataFrame([("x/1995.zip", bytearray(content))],
                                     "path string, content binary")
     out = os.path.join(tmp_out, "again")
@@ -294,8 +296,9 @@ def test_repack_keeps_all_bytes_and_survives_a_stop(spark, tmp_out):
         lines = archives.read_repacked(spark, out)
         got = {(r.member, bytes(r.line)) for r in
                lines.selectExpr("member", "cast(line AS binary) AS line").collect()}
-        assert got == {("p1/1995.csv", b"a"), ("p2/1995.csv", b"b\xff"), ("p2/1995.csv", b"c")}
-        assert lines.count() == 3
+        assert got == {("p1/1995.csv", b"a"), ("p2/1995.csv", b"b\xff"), ("p2/1995.csv", b"c"),
+                       ("extra.csv", b"d")}
+        assert lines.count() == 4
 
 
 def test_a_failed_write_can_be_repeated(spark, tmp_out):
@@ -312,4 +315,38 @@ def test_a_failed_write_can_be_repeated(spark, tmp_out):
     assert spark.read.parquet(path).count() == 5
     with pytest.raises(FileExistsError):
         write_owned(lambda mode: None, path, "other")
+    # Somebody moves the output away and puts a table of their own in its place.
+    os.rename(path, f"{path}-moved")
+    spark.range(7).write.parquet(path)
+    with pytest.raises(FileExistsError):
+        write_owned(lambda mode: spark.range(1).write.mode(mode).parquet(path), path, "numbers")
+    assert spark.read.parquet(path).count() == 7
     assert s3_uri("s3a://bucket/x") == "s3://bucket/x" and s3_uri("/x") == "/x"
+
+
+def test_records_with_inner_line_ends_are_read_whole(spark, tmp_out):
+    rows = [("a.json", '{"x": 1,\r"y": "two"}'), ("a.json", '{"x":\n 2}'), ("b.json", '{"x": }')]
+    read = formats.read_json_export(spark, spark.createDataFrame(rows, "file_name string, "
+                                    "line string"), os.path.join(tmp_out, "staged"))
+    assert sorted((r.x, r.y, r.file_name) for r in read.collect()) == [
+        (1, "two", "a.json"), (2, None, "a.json")]
+
+
+def test_forecast_ignores_a_malformed_month_and_keeps_undated_rows(spark, tmp_out):
+    months = [{"MonthYear": m, "ActionGeo_CountryCode": "QA", "DATEADDED": added}
+              for m, added in ((200001, "20000105"), (200002, ""), (200003, "20000401"),
+                               ("007", "20000401"))]
+    row, = models.monthly_volume_forecast(spark, flat_lines(spark, tmp_out, *months)).collect()
+    assert (row.history_months, row.last_events, row.next_month) == (3, 1, 200004)
+    assert row.forecast_events == pytest.approx(1)
+
+
+def test_conflict_reach_starts_from_the_most_active_country(spark, tmp_out):
+    def event(source, target, quad):
+        return {"Actor1CountryCode": source, "Actor2CountryCode": target, "QuadClass": quad}
+
+    events = [event("QB", "QA", 4), event("QA", "QC", 4), event("QC", "QD", 4),
+              event("QB", "", 1), event("", "QB", 1), event("QD", "QC", 1)]
+    got = graphs.conflict_reach(spark, flat_lines(spark, tmp_out, *events)).collect()
+    # QB and QC are named three times each; the lesser code leads.
+    assert {r.country: r.hops for r in got} == {"QB": 0, "QA": 1, "QC": 2, "QD": 3}
