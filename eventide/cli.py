@@ -3,8 +3,10 @@
     python -m eventide list
     python -m eventide run events_per_year /data/events --show 20
     python -m eventide run latest_event_version /data/events --out /data/latest
+    python -m eventide run refresh_event_table /data/events --target /data/event-table
 
-``run`` executes a job over the tables of a data folder and either shows its first rows or
+``--target`` names the folder in which a job keeps the tables that it maintains itself. ``run``
+executes a job over the tables of a data folder and either shows its first rows or
 writes the whole result as Parquet to ``--out`` (a folder this tool creates; an existing
 folder it did not write is refused).
 """
@@ -15,12 +17,12 @@ import argparse
 import sys
 
 from eventide.plans import (
-    actors, approx, archives, conversions, formats, graphs, line_quality, loading, models,
-    nested, places, timing, tone, volume,
+    actors, approx, archives, conflicts, conversions, formats, graphs, history, line_quality,
+    loading, migration, models, nested, places, refresh, timing, tone, volume,
 )
 
 MODULES = [volume, tone, actors, places, line_quality, timing, approx, nested, formats,
-           archives, loading, graphs, models, conversions]
+           archives, loading, refresh, history, migration, conflicts, graphs, models, conversions]
 
 
 def jobs() -> dict:
@@ -47,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     run.add_argument("--out", help="write the whole result as Parquet to this folder")
+    run.add_argument("--target", help="folder of the tables that the job itself maintains")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
 
@@ -59,11 +62,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'list'")
 
+    kept = {}
+    if args.target:
+        if "out_dir" not in table[args.job].__code__.co_varnames:
+            parser.error(f"{args.job} maintains no tables; use --out for its result")
+        kept["out_dir"] = args.target
+
     from eventide.session import build_session
     from eventide.sources.storage import write_owned
 
     spark = build_session(master=args.master)
-    result = table[args.job](spark, args.data_dir)
+    result = table[args.job](spark, args.data_dir, **kept)
     if args.out:
         write_owned(lambda mode: result.write.mode(mode).parquet(args.out), args.out,
                     f"job-output:{args.job}")

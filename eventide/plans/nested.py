@@ -126,9 +126,11 @@ def merge_into_versioned(spark: SparkSession, table_root: str, base: DataFrame,
     return spark.read.parquet(versions.version_path(table_root, n))
 
 
-def merge_event_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert re-issued and updated events from the raw lines into the nested archive."""
-    out = scratch_dir(spark, "merged-archive")
+def merge_event_updates(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Upsert re-issued and updated events from the raw lines into the nested archive, whose
+    versions are kept in ``out_dir``."""
+    out = out_dir or scratch_dir(spark, "merged-archive")
     archive = read_table(spark, data_dir, "event_archive")
     source = nested_import_for_archive(event_lines(spark, data_dir))
     return merge_into_versioned(spark, f"{out}/table", archive, source, f"{out}/quarantine")

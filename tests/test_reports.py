@@ -8,7 +8,7 @@ import os
 import pytest
 
 from eventide.plans import (
-    actors, conversions, formats, line_quality, loading, nested, places, timing, tone, volume,
+    actors, conflicts, conversions, formats, line_quality, loading, nested, places, timing, tone, volume,
 )
 from tests.oracle import assert_same_rows
 
@@ -34,6 +34,8 @@ CHECKED = [
     (nested, "import_events_nested"), (nested, "select_nested"),
     (formats, "convert_events_to_parquet"), (formats, "schema_validation"),
     (formats, "sql_query"), (loading, "union_all"), (loading, "append_new_events"),
+    (conflicts, "conflict_spread"), (conflicts, "retaliation_delays"),
+    (conflicts, "dyad_month_panel"),
     (conversions, "split_fields"), (conversions, "number_or_null"),
     (conversions, "string_or_empty"), (conversions, "int_or_zero"),
     (conversions, "float_or_zero"), (conversions, "byte_or_zero"),
