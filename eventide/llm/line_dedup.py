@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.stored import sent, stored
+from eventide.llm.stored import packed, stored, unpacked
 from eventide.sources.tables import read_table
 
 EDITS = 2
@@ -178,7 +178,7 @@ def close_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     lines = texts.select("id", "line", "length", "letters")
     others = lines.select(*[F.col(c).alias(f"other_{c}") for c in lines.columns])
     return (pairs.repartition(tasks, "id", "earlier").distinct()
-            .join(sent(lines), "id").join(sent(others), F.col("earlier") == F.col("other_id"))
+            .join(lines, "id").join(others, F.col("earlier") == F.col("other_id"))
             .where(may_be_close(edits))
             .where(within_edits(F.col("line"), F.col("other_line"), edits))
             .select("id").distinct())
@@ -194,11 +194,11 @@ def meeting_lines(documents: DataFrame, distinct: DataFrame, edits: int) -> Data
                                 & (F.col("id") != F.col("other")), "left_semi")
                     .select("key").distinct(), "shared-segments")
     found = stored(distinct.select("id", "place", "text_hash", F.explode("keys").alias("key"))
-                   .join(sent(shared), "key", "left_semi")
+                   .join(shared, "key", "left_semi")
                    .select("id", "place", "text_hash").distinct(), "meeting-lines")
     holders = stored(found.select(F.col("text_hash").alias("_hash")).distinct(), "line-holders")
-    texts = documents.join(sent(holders), F.xxhash64("text") == F.col("_hash"), "left_semi")
-    return (lines_of(texts).join(sent(found.select("id", "place")), ["id", "place"], "left_semi")
+    texts = documents.join(holders, F.xxhash64("text") == F.col("_hash"), "left_semi")
+    return (lines_of(texts).join(found.select("id", "place"), ["id", "place"], "left_semi")
             .groupBy("id", "line").agg(F.min("place").alias("first")))
 
 
@@ -217,9 +217,9 @@ def near_copies(texts: DataFrame, edits: int) -> DataFrame:
                                                  F.count(F.lit(1)).alias("n"))
                       .where("n > 1").select("key", F.col("least.id").alias("earlier")),
                       "earliest-lines")
-    settled = stored(close_pairs(members.join(sent(earliest), "key").where("id != earlier")
+    settled = stored(close_pairs(members.join(earliest, "key").where("id != earlier")
                                  .select("id", "earlier"), texts, edits), "settled-lines")
-    open_ = texts.join(sent(settled.withColumn("settled", F.lit(True))), "id", "left").select(
+    open_ = texts.join(settled.withColumn("settled", F.lit(True)), "id", "left").select(
         "id", "first", "length", "letters", "keys", F.col("settled").isNull().alias("open"))
     index = open_.select(*[F.col(c).alias(f"other_{c}") for c in open_.columns if c != "keys"],
                          F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
@@ -244,6 +244,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS,
     characters go only if equal. Blank lines always stay. Rows that share an id count as one
     document; a null id comes last.
     """
+    documents = documents.select("doc_id", "text")
     lines = stored(with_segment_keys(lines_of(documents), edits).drop("line")
                    .withColumn("row", F.monotonically_increasing_id()), "lines")
     repeated = stored(lines.groupBy("id", "id2")
@@ -251,12 +252,13 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS,
                            F.count(F.lit(1)).alias("n"))
                       .where("n > 1").drop("n"), "repeated-lines")
     distinct = (lines.where(F.col("length") >= least_chars)
-                .join(sent(repeated), ["id", "id2"], "left").where("stays IS NULL OR row = stays")
+                .join(repeated, ["id", "id2"], "left").where("stays IS NULL OR row = stays")
                 .select("id", "place", "text_hash", "keys"))
     near = near_copies(meeting_lines(documents, distinct, edits), edits)
     marked = stored(repeated.drop("stays").join(near.withColumn("near", F.lit(True)), "id", "full"),
                     "marked-lines")
-    gone = (lines.drop("keys", "length", "row").join(sent(marked.withColumnRenamed("id2", "_id2")), "id")
+    gone = (lines.drop("keys", "length", "row")
+            .join(marked.withColumnRenamed("id2", "_id2"), "id")
             .where("near OR (id2 = _id2 AND place != first)"))
     return (gone.groupBy("doc_id", "text_hash")
             .agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
@@ -276,11 +278,12 @@ def without_repeated_lines(documents: DataFrame, edits: int = EDITS,
                            least_chars: int = LEAST_CHARS) -> DataFrame:
     """The documents, all columns kept, with repeated lines taken out of ``text``. A document
     whose lines all go has an empty text; a null text stays null."""
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (with_removed(documents.withColumn("_text_hash", F.xxhash64("text")),
-                         repeated_lines(documents, edits, least_chars))
-            .withColumn("text", text).drop("_removed"))
+    rows = packed(documents, "doc_id", "text")
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i))
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    cleaned = with_removed(rows.withColumn("_text_hash", F.xxhash64("text")),
+                           repeated_lines(documents, edits, least_chars)).withColumn("text", text)
+    return unpacked(cleaned, documents, "doc_id", "text")
 
 
 def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

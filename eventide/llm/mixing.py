@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.packing import WORD, word_count
-from eventide.llm.stored import stored
+from eventide.llm.stored import packed, stored, unpacked
 from eventide.sources.tables import read_table
 
 #: Points are whole numbers on a circle. Circle and step are neighbouring Fibonacci numbers, whose
@@ -175,25 +175,32 @@ def document_sizes(documents: DataFrame) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix, with all their columns: a row for each time that the mix takes a
     document. The one at the end of a source's share is cut there, between words. Documents
-    without words are left out."""
+    without words are left out.
+
+    Rows are dealt out and sorted by the first slot of each, so every stretch of the result is
+    mixed like the whole."""
     spans = (mixture(document_sizes(documents)).where("words > 0")
              .groupBy("doc_id", "text_hash", "source", "size", "part", "place", "round")
-             .agg(F.min("start").alias("_start"), F.sum("words").alias("_words")))
+             .agg(F.min("start").alias("_start"), F.sum("words").alias("_words"),
+                  F.min("slot").alias("_slot")))
     # Rows that repeat an id and a text are numbered on both sides and meet one to one.
     copies = Window.partitionBy("doc_id", "text_hash", "source").orderBy("part", "place")
     spans = spans.withColumn("_copy", F.dense_rank().over(copies)).select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "text_hash", "size",
-        "_start", "_words", "_copy")
-    rows = documents.withColumn("_hash", F.xxhash64("text")).withColumn("_no", F.row_number().over(
-        Window.partitionBy("doc_id", "_hash", "source").orderBy(F.lit(0))))
+        "_start", "_words", "_slot", "_copy")
+    alike = Window.partitionBy("doc_id", "_hash", "source").orderBy(F.lit(0))
+    rows = (packed(documents, "doc_id", "text", "source").withColumn("_hash", F.xxhash64("text"))
+            .withColumn("_no", F.row_number().over(alike)))
     taken = rows.join(spans, rows["doc_id"].eqNullSafe(spans["_id"])
                       & rows["source"].eqNullSafe(spans["_source"])
                       & (rows["_hash"] == spans["text_hash"]) & (rows["_no"] == spans["_copy"]))
     words = F.regexp_extract_all("text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
     part = F.array_join(F.slice(words, F.col("_start").cast("int") + 1,
                                 F.col("_words").cast("int")), "")
-    return taken.withColumn("text", F.when(F.col("_words") == F.col("size"), F.col("text"))
-                            .otherwise(part)).select(*documents.columns)
+    mixed = (taken.withColumn("text", F.when(F.col("_words") == F.col("size"), F.col("text"))
+                              .otherwise(part))
+             .repartitionByRange("_slot").sortWithinPartitions("_slot"))
+    return unpacked(mixed, documents, "doc_id", "text", "source")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

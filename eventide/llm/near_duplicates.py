@@ -28,7 +28,7 @@ from pyspark.sql import Window
 
 from eventide.functions import ship_with_tasks
 from eventide.llm.shingles import shingles
-from eventide.llm.stored import sent, stored
+from eventide.llm.stored import packed, stored, unpacked
 from eventide.operators.graph import connected_components
 from eventide.sources.tables import read_table
 
@@ -255,7 +255,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     texts = (documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
                               .alias("key"), F.coalesce(F.xxhash64("text"), F.lit(0))
                               .alias("text_hash"), "text")
-             .join(sent(placed), ["key", "text_hash"]))
+             .join(placed, ["key", "text_hash"]))
     pairs = texts.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     verified = stored(pairs.select("component", "set_id", "n", "text", "block",
                                    F.least("block", "partner").alias("low"),
@@ -286,12 +286,13 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     again = stored(classes.where(stays).groupBy("key", "text_hash").count().where("count > 1")
                    .select("key", "text_hash", F.lit(True).alias("_again")), "near-repeated")
     names = {"key": "_key", "text_hash": "_hash"}
-    left = (documents.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+    left = (packed(documents, "doc_id", "text")
+            .withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
             .withColumn("_hash", F.coalesce(F.xxhash64("text"), F.lit(0)))
-            .join(sent(gone).withColumnsRenamed(names), ["_key", "_hash"], "left_anti")
-            .join(sent(again).withColumnsRenamed(names), ["_key", "_hash"], "left"))
+            .join(gone.withColumnsRenamed(names), ["_key", "_hash"], "left_anti")
+            .join(again.withColumnsRenamed(names), ["_key", "_hash"], "left"))
     once = left.where("_again").dropDuplicates(["_key", "_hash"])
-    return left.where("_again IS NULL").union(once).select(*documents.columns)
+    return unpacked(left.where("_again IS NULL").union(once), documents, "doc_id", "text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Most bytes of a helper table that are sent to every task; larger ones are shuffled.
-SENT_BYTES = 64_000_000
-
-
-def sent(table: DataFrame) -> DataFrame:
-    """A stored table, marked to be sent to all tasks if its rows are small in all. Every value
-    counts 8 bytes, texts and binary values their length besides."""
-    width = F.lit(8 * len(table.columns) + 16)
-    for field in table.schema:
-        if field.dataType.typeName() in ("string", "binary"):
-            width = width + F.coalesce(F.octet_length(field.name), F.lit(0))
-    size = table.agg(F.sum(width.cast("long"))).first()[0] or 0
-    return F.broadcast(table) if size <= SENT_BYTES else table
+def packed(documents: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others by their numbers inside one column ``kept``, so that
+    no name of the caller's meets one that an operator adds."""
+    rest = [F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(documents.columns) if c not in used]
+    return documents.select(*used, F.struct(F.lit(True).alias("row"), *rest).alias("kept"))
+
+
+def unpacked(rows: DataFrame, documents: DataFrame, *used: str) -> DataFrame:
+    """Packed rows with the columns of ``documents`` again, in their order."""
+    return rows.select(*[F.col(c) if c in used else F.col("kept").getField(str(i)).alias(c)
+                         for i, c in enumerate(documents.columns)])

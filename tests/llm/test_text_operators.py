@@ -317,3 +317,29 @@ def test_classifier_on_held_out_texts(spark, documents, empty, module, scores, f
     assert len(odd) == documents.count() and all(0 <= r.score <= 1 for r in odd)
     assert getattr(module, fit)(df.limit(0), df.limit(0)) is None
     assert getattr(module, scores)(empty, model, "score").count() == 0
+
+
+def test_clashing_columns_survive(spark):
+    """Columns of a caller (made up here) may have any name that the operators use themselves."""
+    names = ["_id", "_hash", "_key", "_removed", "size", "text_hash", "_source", "kept", "slot",
+             "row", "line", "key", "1"]
+    rows = [(i, sentence(random.Random(i % 9), 60), "a", *[f"{n}{i}" for n in names])
+            for i in range(12)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for clean in (line_dedup.without_repeated_lines, near_duplicates.without_near_duplicates,
+                  mixing.mixed_documents):
+        got = clean(df)
+        assert got.columns == df.columns
+        kept = got.collect()
+        assert kept and all(r[n] == f"{n}{r.doc_id}" for r in kept for n in names)
+
+
+def test_every_stretch_of_the_mix_is_mixed(spark):
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, 200), "abc"[i % 3]) for i in range(300)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(
+        rows, "doc_id bigint, text string, source string")).collect()
+    shares = {s: sum(r.source == s for r in mixed) / len(mixed) for s in "abc"}
+    for start in range(0, len(mixed) - 60, 60):
+        part = [r.source for r in mixed[start:start + 60]]
+        assert all(abs(part.count(s) / 60 - shares[s]) < 0.15 for s in "abc")
