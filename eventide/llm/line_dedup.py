@@ -184,18 +184,21 @@ def close_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
             .select("id").distinct())
 
 
-def meeting_lines(documents: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """``id, line, first`` of the lines that share a segment with a different line. ``distinct``
-    has ``id, place, text_hash, keys`` of each line once. No pairs are made to find them."""
-    index = distinct.select(F.col("id").alias("other"),
-                            F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
-    probes = distinct.select("id", F.explode("keys").alias("key"))
-    shared = stored(probes.join(index, (probes["key"] == index["key"])
-                                & (F.col("id") != F.col("other")), "left_semi")
-                    .select("key").distinct(), "shared-segments")
-    found = stored(distinct.select("id", "place", "text_hash", F.explode("keys").alias("key"))
-                   .join(shared, "key", "left_semi")
-                   .select("id", "place", "text_hash").distinct(), "meeting-lines")
+def meeting_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """``id, line, first`` of the lines that share a segment with a different line. ``lines`` has
+    ``row, id, place, text_hash, keys``; equal lines may stand in it many times.
+
+    No pairs are made to find them: a key matters if it has two different lines and is the segment
+    of one. Only numbers of keys and rows are shuffled for that.
+    """
+    met = (lines.select("id", F.posexplode("keys").alias("at", "key")).groupBy("key")
+           .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min("at").alias("at"))
+           .where((F.col("least") != F.col("most")) & (F.col("at") <= edits)))
+    shared = stored(met.select("key"), "shared-segments")
+    rows = stored(lines.select("row", F.explode("keys").alias("key"))
+                  .join(shared, "key", "left_semi").select("row").distinct(), "meeting-rows")
+    found = stored(lines.select("row", "id", "place", "text_hash").join(rows, "row", "left_semi"),
+                   "meeting-lines")
     holders = stored(found.select(F.col("text_hash").alias("_hash")).distinct(), "line-holders")
     texts = documents.join(holders, F.xxhash64("text") == F.col("_hash"), "left_semi")
     return (lines_of(texts).join(found.select("id", "place"), ["id", "place"], "left_semi")
@@ -248,14 +251,11 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS,
     lines = stored(with_segment_keys(lines_of(documents), edits).drop("line")
                    .withColumn("row", F.monotonically_increasing_id()), "lines")
     repeated = stored(lines.groupBy("id", "id2")
-                      .agg(F.min("place").alias("first"), F.min_by("row", "place").alias("stays"),
-                           F.count(F.lit(1)).alias("n"))
+                      .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
                       .where("n > 1").drop("n"), "repeated-lines")
-    distinct = (lines.where(F.col("length") >= least_chars)
-                .join(repeated, ["id", "id2"], "left").where("stays IS NULL OR row = stays")
-                .select("id", "place", "text_hash", "keys"))
-    near = near_copies(meeting_lines(documents, distinct, edits), edits)
-    marked = stored(repeated.drop("stays").join(near.withColumn("near", F.lit(True)), "id", "full"),
+    long = lines.where(F.col("length") >= least_chars)
+    near = near_copies(meeting_lines(documents, long, edits), edits)
+    marked = stored(repeated.join(near.withColumn("near", F.lit(True)), "id", "full"),
                     "marked-lines")
     gone = (lines.drop("keys", "length", "row")
             .join(marked.withColumnRenamed("id2", "_id2"), "id")

@@ -183,17 +183,20 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
              .groupBy("doc_id", "text_hash", "source", "size", "part", "place", "round")
              .agg(F.min("start").alias("_start"), F.sum("words").alias("_words"),
                   F.min("slot").alias("_slot")))
-    # Rows that repeat an id and a text are numbered on both sides and meet one to one.
+    # Rows that repeat an id and a text are numbered on both sides and meet one to one. One key for
+    # numbering and joining moves every text once only.
     copies = Window.partitionBy("doc_id", "text_hash", "source").orderBy("part", "place")
-    spans = spans.withColumn("_copy", F.dense_rank().over(copies)).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "text_hash", "size",
-        "_start", "_words", "_slot", "_copy")
-    alike = Window.partitionBy("doc_id", "_hash", "source").orderBy(F.lit(0))
+    spans = (spans.withColumn("_copy", F.dense_rank().over(copies))
+             .groupBy(F.struct("doc_id", F.coalesce("text_hash", F.lit(0)).alias("_hash"),
+                               "source").alias("_key"))
+             .agg(F.collect_list(F.struct("_copy", "size", "_start", "_words", "_slot"))
+                  .alias("_spans")))
     rows = (packed(documents, "doc_id", "text", "source").withColumn("_hash", F.xxhash64("text"))
-            .withColumn("_no", F.row_number().over(alike)))
-    taken = rows.join(spans, rows["doc_id"].eqNullSafe(spans["_id"])
-                      & rows["source"].eqNullSafe(spans["_source"])
-                      & (rows["_hash"] == spans["text_hash"]) & (rows["_no"] == spans["_copy"]))
+            .withColumn("_key", F.struct("doc_id", "_hash", "source"))
+            .withColumn("_no", F.row_number().over(
+                Window.partitionBy("_key").orderBy(F.lit(0)))))
+    own = F.filter("_spans", lambda span: span["_copy"] == F.col("_no"))
+    taken = rows.join(spans, "_key").select("doc_id", "text", "source", "kept", F.inline(own))
     words = F.regexp_extract_all("text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
     part = F.array_join(F.slice(words, F.col("_start").cast("int") + 1,
                                 F.col("_words").cast("int")), "")
