@@ -18,11 +18,12 @@ import sys
 
 from eventide.plans import (
     actors, approx, archives, conflicts, conversions, formats, graphs, history, line_quality,
-    loading, migration, models, nested, places, refresh, timing, tone, volume,
+    linkage, loading, migration, models, nested, places, refresh, timing, tone, volume,
 )
 
 MODULES = [volume, tone, actors, places, line_quality, timing, approx, nested, formats,
-           archives, loading, refresh, history, migration, conflicts, graphs, models, conversions]
+           archives, loading, refresh, history, migration, conflicts, linkage,
+           graphs, models, conversions]
 
 
 def jobs() -> dict:

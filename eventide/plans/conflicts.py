@@ -321,3 +321,79 @@ def conflict_onset_forecast(spark: SparkSession, data_dir: str, tested: int = 12
     LOG.info("mean squared error %.5f, of a constant %.5f",
              *forecast_errors(forecasts, constant or 0.0))
     return forecasts
+
+
+# ---------------------------------------------------------------- escalation
+
+
+def longer_chains(chains: DataFrame, acts: DataFrame, days: int) -> DataFrame:
+    """Chains with one more act: of the same pair, a higher quad class, and 1 to ``days`` days
+    after the last. Pairs are cut into stretches of that many days, so an act only meets chains
+    that ended in its own stretch or the one before."""
+    number = F.datediff("day", F.lit(EPOCH).cast("date"))
+    stretch = F.floor(number / days)
+    ended = chains.select("source", "target", "pattern", F.col("day").alias("last_day"),
+                          F.col("quad").alias("last_quad"),
+                          F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+    gap = F.datediff("day", "last_day")
+    return (acts.withColumn("stretch", stretch).join(ended, ["source", "target", "stretch"])
+            .where(gap.between(1, days) & (F.col("quad") > F.col("last_quad")))
+            .select("source", "target", F.concat("pattern", F.array("code")).alias("pattern"),
+                    "day", "quad").distinct())
+
+
+def escalation_patterns(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Find the chains of ever harsher acts through which relations between countries escalate,
+    and how widespread and how frequent each chain is.
+
+    A chain leads through rising quad classes (1 to 4), each act at most ``days`` days after the
+    one before; other events may lie between. Returns the root codes of each ``pattern``, the
+    ordered ``pairs`` of countries that went through it, and its ``completions``: days on which a
+    pair reached its end.
+    """
+    acts = (flat_event_table(spark, data_dir)
+            .where(F.col("QuadClass").between(1, 4) & present("EventRootCode") & country_pairs())
+            .select(F.col("Actor1CountryCode").alias("source"),
+                    F.col("Actor2CountryCode").alias("target"),
+                    event_date(F.col("Day")).alias("day"), F.col("QuadClass").alias("quad"),
+                    F.col("EventRootCode").alias("code"))
+            .where("day IS NOT NULL").distinct())
+    checkpoint_root(spark)
+    acts = acts.checkpoint()
+    chains = acts.withColumn("pattern", F.array("code")).drop("code")
+    found = []
+    for _ in range(3):  # four quad classes allow three steps
+        chains = longer_chains(chains, acts, days).checkpoint()
+        found.append(chains.drop("quad"))
+    ends = found[0].union(found[1]).union(found[2]).distinct()
+    return (ends.groupBy("pattern", "source", "target").agg(count_rows().alias("days"))
+            .groupBy("pattern").agg(count_rows().alias("pairs"), F.sum("days")
+                                    .alias("completions")))
+
+
+ESCALATION_PATTERNS_SQL = with_flat_events("""
+, acts AS (
+    SELECT DISTINCT Actor1CountryCode AS source, Actor2CountryCode AS target, QuadClass AS quad,
+           EventRootCode AS code, CAST(try_strptime(CAST(Day AS VARCHAR), '%Y%m%d') AS DATE) AS day
+    FROM flat_events
+    WHERE QuadClass BETWEEN 1 AND 4 AND EventRootCode <> '' AND Actor1CountryCode <> ''
+          AND Actor2CountryCode <> '' AND Actor1CountryCode <> Actor2CountryCode
+          AND Day BETWEEN 10000101 AND 99991231
+), two AS (
+    SELECT b.*, [a.code, b.code] AS pattern FROM acts a JOIN acts b
+        ON a.source = b.source AND a.target = b.target AND b.quad > a.quad
+           AND b.day BETWEEN a.day + 1 AND a.day + 30
+), three AS (
+    SELECT b.*, list_append(a.pattern, b.code) AS pattern FROM two a JOIN acts b
+        ON a.source = b.source AND a.target = b.target AND b.quad > a.quad
+           AND b.day BETWEEN a.day + 1 AND a.day + 30
+), four AS (
+    SELECT b.*, list_append(a.pattern, b.code) AS pattern FROM three a JOIN acts b
+        ON a.source = b.source AND a.target = b.target AND b.quad > a.quad
+           AND b.day BETWEEN a.day + 1 AND a.day + 30
+)
+SELECT pattern, count(DISTINCT (source, target)) AS pairs,
+       count(DISTINCT (source, target, day)) AS completions
+FROM (SELECT * FROM two UNION ALL SELECT * FROM three UNION ALL SELECT * FROM four)
+GROUP BY pattern
+""".strip())

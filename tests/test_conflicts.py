@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.plans import conflicts
+from eventide.plans import conflicts, linkage
 from eventide.plans.conflicts import month_number
-from pyspark.sql import functions as F
+from eventide.plans.flat_events_sql import with_flat_events
 from tests.event_rows import flat_lines
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 
 def distance(a, b):
@@ -44,12 +47,14 @@ def test_spread_counts_the_following_week(spark):
                    (0.0, 179.9, 8): 0, (40.0, 0.0, 1): 0}
 
 
-@pytest.mark.parametrize("name", ["conflict_spread", "retaliation_delays", "dyad_month_panel"])
+@pytest.mark.parametrize("name", ["conflict_spread", "retaliation_delays", "dyad_month_panel",
+                                  "escalation_patterns"])
 def test_few_events_match_reference_sql(spark, tmp_out, name):
     events = [{"Actor1CountryCode": a, "Actor2CountryCode": b, "QuadClass": q, "Day": d,
-               "MonthYear": str(d)[:6], "GoldsteinScale": g, "ActionGeo_Lat": lat,
+               "MonthYear": str(d)[:6], "EventRootCode": f"{q}{g}", "GoldsteinScale": g, "ActionGeo_Lat": lat,
                "ActionGeo_Long": 10}
               for a, b, q, d, g, lat in [
+                  ("QA", "QB", 1, 19991203, 0, 0), ("QA", "QB", 2, 19991225, 0, 0),
                   ("QA", "QB", 4, 20000101, -5, 0), ("QA", "QB", 4, 20000101, 1, "-0.0"),
                   ("QA", "QB", 4, 20000103, "", 0.5), ("QB", "QA", 4, 20000103, 2, 0.6),
                   ("QB", "QA", 4, 20000410, 2, 91), ("QC", "QA", 1, 20000230, 3, 5),
@@ -85,3 +90,37 @@ def test_forecast_without_history(spark, tmp_out):
             conflicts.conflict_onset_forecast(spark, data).collect()}
     assert rows == {("QA", 200001, True), ("QB", 200001, False), ("QA", 200002, None),
                     ("QB", 200002, None)}
+
+
+def test_reported_groups_match_all_pairs(spark, data_root, tmp_out):
+    rng = random.Random(11)
+    events = [{"EventId": rng.randrange(1, 90), "Day": 20000228 + rng.choice([0, 1, 73, 74]),
+               "Actor1CountryCode": rng.choice(["", "QA", "QB"]),
+               "Actor2CountryCode": rng.choice(["", "QA", "QC"]),
+               "ActionGeo_Lat": rng.choice([0, 0.3, 0.8, 40]),
+               "ActionGeo_Long": rng.choice([179.9, -179.9, 10])} for _ in range(70)]
+    for data in (flat_lines(spark, tmp_out, *events), f"{data_root}/sf0.001"):
+        _, rows = duckdb_rows(data, with_flat_events(
+            "SELECT DISTINCT EventId, CAST(try_strptime(CAST(Day AS VARCHAR), '%Y%m%d') AS DATE) "
+            "AS day, ActionGeo_Lat, ActionGeo_Long, coalesce(Actor1CountryCode, ''), "
+            "coalesce(Actor2CountryCode, '') FROM flat_events WHERE EventId IS NOT NULL "
+            "AND day IS NOT NULL AND Day BETWEEN 10000101 AND 99991231 "
+            "AND ActionGeo_Lat BETWEEN -90 AND 90 AND ActionGeo_Long BETWEEN -180 AND 180"))
+        group = {row[0]: row[0] for row in rows}
+
+        def root(i):
+            while group[i] != i:
+                i = group[i]
+            return i
+
+        for i, a in enumerate(rows):
+            for b in rows[:i]:
+                codes = list(zip(a[4:], b[4:]))
+                if (abs((a[1] - b[1]).days) <= 1 and all(x == y or not x or not y for x, y in codes)
+                        and any(x and y for x, y in codes) and distance(a[2:4], b[2:4]) <= 50):
+                    low, high = sorted((root(a[0]), root(b[0])))
+                    group[high] = low
+        sizes = Counter(root(i) for i in group)
+        got = linkage.reported_event_groups(spark, data).collect()
+        assert sorted(map(tuple, got)) == sorted((i, root(i), sizes[root(i)]) for i in group)
+        assert data != tmp_out or max(sizes.values()) > 1

@@ -35,7 +35,7 @@ CHECKED = [
     (formats, "convert_events_to_parquet"), (formats, "schema_validation"),
     (formats, "sql_query"), (loading, "union_all"), (loading, "append_new_events"),
     (conflicts, "conflict_spread"), (conflicts, "retaliation_delays"),
-    (conflicts, "dyad_month_panel"),
+    (conflicts, "dyad_month_panel"), (conflicts, "escalation_patterns"),
     (conversions, "split_fields"), (conversions, "number_or_null"),
     (conversions, "string_or_empty"), (conversions, "int_or_zero"),
     (conversions, "float_or_zero"), (conversions, "byte_or_zero"),
