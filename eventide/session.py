@@ -7,7 +7,6 @@ we never fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,15 +71,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_path(path: str) -> bool:
-    """True for a plain path or a ``file:`` URI."""
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> str:
-    """Create a local folder if it is missing; other storage needs no folders."""
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-    return path
