@@ -231,3 +231,94 @@ ACTOR_ACTIVITY_SESSIONS_SQL = with_flat_events(
     "(PARTITION BY actor ORDER BY day ROWS UNBOUNDED PRECEDING) AS session FROM gaps) "
     "SELECT actor, min(day) AS first_day, max(day) AS last_day, count(*) AS events "
     "FROM sessions GROUP BY actor, session")
+
+
+# ---------------------------------------------------------------- turning points
+
+
+def turning_points(scores: DataFrame, least_months: int = 6) -> DataFrame:
+    """The month that best parts the scores of each pair into earlier and later ones.
+
+    Takes ``source, target, month, score`` and returns ``source, target, month, avg_before,
+    avg_after, explained``. Both sides have scores in at least ``least_months`` months; the best
+    month leaves the least sum of squares around the two averages, the earliest one of equals.
+    ``explained`` is the part of all squares that the split takes away. Pairs without such a month or
+    with equal scores only are left out.
+
+    Scores are first summed up by month, so a pair has no more rows to go through than the
+    calendar has months.
+    """
+    pair = Window.partitionBy("source", "target")
+    earlier = pair.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    n, mean = F.col("n"), F.col("mean")
+    months = (scores.groupBy("source", "target", "month")
+              .agg(count_rows().alias("n"), F.avg("score").alias("mean"),
+                   F.var_pop("score").alias("variance"), F.min("score").alias("low"),
+                   F.max("score").alias("high"))
+              .withColumn("n_all", F.sum("n").over(pair))
+              .withColumn("sum_all", F.sum(n * mean).over(pair))
+              .withColumn("months", count_rows().over(pair))
+              .withColumn("differ", F.min("low").over(pair) < F.max("high").over(pair))
+              .withColumn("n_before", F.sum("n").over(earlier))
+              .withColumn("sum_before", F.sum(n * mean).over(earlier))
+              .withColumn("months_before", count_rows().over(earlier)))
+    off = mean - F.col("sum_all") / F.col("n_all")
+    n_after = F.col("n_all") - F.col("n_before")
+    gap = F.col("avg_before") - F.col("avg_after")
+    splits = (months.withColumn("squares", F.sum(n * (F.col("variance") + off * off)).over(pair))
+              .where(F.col("differ") & (F.col("months_before") >= least_months)
+                     & (F.col("months") - F.col("months_before") >= least_months))
+              .withColumn("avg_before", F.col("sum_before") / F.col("n_before"))
+              .withColumn("avg_after", (F.col("sum_all") - F.col("sum_before")) / n_after)
+              .withColumn("error", F.col("squares")
+                          - F.col("n_before") * n_after / F.col("n_all") * gap * gap)
+              .withColumn("least", F.min("error").over(pair)))
+    # Errors that differ by rounding only count as equal.
+    best = F.col("error") <= F.col("least") * (1 + 1e-9) + F.col("squares") * 1e-13
+    explained = 1 - F.col("error") / F.col("squares")
+    return (splits.where(best).groupBy("source", "target")
+            .agg(F.min(F.struct(F.col("month").cast("int").alias("month"), "avg_before", "avg_after",
+                                explained.alias("explained"))).alias("split"))
+            .select("source", "target", "split.*"))
+
+
+def relation_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the month in which relations between two countries changed most, by their Goldstein
+    scores, with the average score before and after."""
+    month = F.col("MonthYear")
+    used = (flat_event_table(spark, data_dir)
+            .where(present("Actor1CountryCode") & present("Actor2CountryCode")
+                   & (F.col("Actor1CountryCode") != F.col("Actor2CountryCode"))
+                   & month.between(100001, 999912) & (month % 100).between(1, 12)
+                   & F.col("GoldsteinScale").between(-10, 10)))
+    return turning_points(used.select(F.col("Actor1CountryCode").alias("source"),
+                                      F.col("Actor2CountryCode").alias("target"),
+                                      month.alias("month"), F.col("GoldsteinScale").alias("score")))
+
+
+RELATION_TURNING_POINTS_SQL = with_flat_events("""
+, used AS (
+    SELECT Actor1CountryCode AS source, Actor2CountryCode AS target, MonthYear AS month,
+           GoldsteinScale AS score
+    FROM flat_events
+    WHERE Actor1CountryCode <> '' AND Actor2CountryCode <> '' AND GoldsteinScale BETWEEN -10 AND 10
+      AND Actor1CountryCode <> Actor2CountryCode AND MonthYear BETWEEN 100001 AND 999912
+      AND MonthYear % 100 BETWEEN 1 AND 12
+), splits AS (
+    SELECT s.source, s.target, s.month, avg(score) FILTER (u.month < s.month) AS avg_before,
+           avg(score) FILTER (u.month >= s.month) AS avg_after,
+           var_pop(score) FILTER (u.month < s.month) * count(*) FILTER (u.month < s.month)
+           + var_pop(score) FILTER (u.month >= s.month) * count(*) FILTER (u.month >= s.month)
+           AS error, var_pop(score) * count(*) AS squares
+    FROM (SELECT DISTINCT source, target, month FROM used) s JOIN used u USING (source, target)
+    GROUP BY s.source, s.target, s.month
+    HAVING count(DISTINCT u.month) FILTER (u.month < s.month) >= 6
+       AND count(DISTINCT u.month) FILTER (u.month >= s.month) >= 6 AND min(score) < max(score)
+), best AS (
+    SELECT *, min(error) OVER (PARTITION BY source, target) AS least FROM splits
+)
+SELECT source, target, CAST(month AS INTEGER) AS month, avg_before, avg_after,
+       1 - error / squares AS explained
+FROM best WHERE error <= least * (1 + 1e-9) + squares * 1e-13
+QUALIFY row_number() OVER (PARTITION BY source, target ORDER BY month) = 1
+""".strip())

@@ -4,7 +4,7 @@ misfiled events, malformed lines, conflicting event ids and the latest event ver
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.fields import DECIMAL_TOKEN, INTEGER_TOKEN, field
@@ -227,3 +227,69 @@ LATEST_EVENT_VERSION_SQL = with_flat_events(
     "SELECT * EXCLUDE (file_name, line, rn) FROM (SELECT *, row_number() OVER ("
     "PARTITION BY EventId ORDER BY DATEADDED DESC NULLS LAST, NumMentions DESC NULLS LAST, "
     "line DESC) AS rn FROM flat_events WHERE EventId IS NOT NULL) WHERE rn = 1")
+
+
+# ---------------------------------------------------------------- profile of the fields
+
+
+def event_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every field of the event files: gaps, malformed numbers, distinct values and the most
+    common value, which shows skew.
+
+    All fields are counted in one pass by position and text, so a hot value is summed up before
+    the shuffle and numbers are checked once for each different text.
+    """
+    fields = load_positional_schema(field_specs(spark, data_dir), EVENT_FLAT)
+    numbers = {kind: [f.position for f in fields
+                      if f.kind != "string" and flat_number_kind(f.name) == kind]
+               for kind in ("bigint", "double")}
+    # The first cell of every line stands for the line itself.
+    cells = F.posexplode(F.concat(F.array(F.lit("")), F.slice(FIELDS_COL, 1, len(fields))))
+    counts = (with_fields(event_lines(spark, data_dir).select("line")).select(cells)
+              .select((F.col("pos") - 1).alias("position"), F.nullif("col", F.lit("")).alias("text"))
+              .groupBy("position", "text").agg(count_rows().alias("n")))
+    is_number = (F.when(F.col("position").isin(numbers["bigint"]), F.col("text").rlike(INTEGER_TOKEN))
+                 .when(F.col("position").isin(numbers["double"]), F.col("text").rlike(DECIMAL_TOKEN)))
+    filled = F.col("text").isNotNull()
+    profile = (counts.groupBy("position").agg(
+        F.sum("n").alias("cells"), F.sum(F.when(filled, F.col("n"))).alias("filled"),
+        F.sum(F.when(~is_number, F.col("n"))).alias("malformed"),
+        F.count("text").alias("distinct_values"),
+        F.min(F.when(filled, F.struct((-F.col("n")).alias("n"), "text"))).alias("top")))
+    names = spark.createDataFrame([(-1, None), *[(f.position, f.name) for f in fields]],
+                                  "position int, field_name string")
+    lines = F.max(F.when(F.col("position") == -1, F.col("cells"))).over(Window.partitionBy())
+
+    def or_zero(c):
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
+    return (names.join(profile, "position", "left").withColumn("lines", lines)
+            .where("position >= 0")
+            .select("position", "field_name",
+                    (or_zero(F.col("lines")) - or_zero(F.col("filled"))).alias("empty"),
+                    or_zero(F.col("malformed")).alias("malformed"),
+                    or_zero(F.col("distinct_values")).alias("distinct_values"),
+                    F.col("top.text").alias("top_value"),
+                    or_zero(-F.col("top.n")).alias("top_rows")))
+
+
+EVENT_COLUMN_PROFILE_SQL = (
+    "WITH " + SPLIT_LINES_SQL + r""", fields AS (
+    SELECT position, field_name, CASE WHEN field_type = 'string' THEN '(?s).*'
+        WHEN field_name IN ('FractionDate', 'GoldsteinScale', 'AvgTone')
+             OR field_name LIKE '%\_Lat' ESCAPE '\' OR field_name LIKE '%\_Long' ESCAPE '\'
+        THEN '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?' ELSE '[+-]?[0-9]+' END AS form
+    FROM field_specs WHERE schema_name = 'event_flat'
+), cells AS (
+    SELECT position, nullif(f[position + 1], '') AS v, count(*) AS n
+    FROM split_lines, fields GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY position ORDER BY v IS NULL, n DESC, v) AS place
+    FROM cells
+)
+SELECT position, field_name, coalesce(sum(n) FILTER (v IS NULL), 0) AS empty,
+       coalesce(sum(n) FILTER (NOT regexp_full_match(v, form)), 0) AS malformed,
+       count(v) AS distinct_values, max(v) FILTER (place = 1) AS top_value,
+       coalesce(max(n) FILTER (place = 1 AND v IS NOT NULL), 0) AS top_rows
+FROM fields LEFT JOIN ranked USING (position) GROUP BY position, field_name
+""")

@@ -1,4 +1,5 @@
-"""Place and source reports: grid cells, top countries, monthly trends, news hosts."""
+"""Place and source reports: grid cells, top countries, monthly trends, news hosts, and the
+completion of missing coordinates."""
 
 from __future__ import annotations
 
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import name_key, nfc, url_host
 from eventide.operators.topk import top_k_with_ties
-from eventide.plans.events import count_rows, flat_event_table, present
+from eventide.plans.events import count_rows, field_specs, flat_event_table, present
 from eventide.plans.flat_events_sql import with_flat_events
-from eventide.session import checkpoint_root
+from eventide.plans.formats import read_flat_parquet, save_flat_parquet
+from eventide.session import checkpoint_root, scratch_dir
 
 
 def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +133,92 @@ SOURCE_HOST_ACTIVITY_SQL = with_flat_events(
     " SELECT lower(regexp_extract(substr(SOURCEURL, strpos(SOURCEURL, '://') + 3), '^[^/?#]*'))"
     " AS host, Day FROM flat_events WHERE SOURCEURL <> '' AND strpos(SOURCEURL, '://') > 0)"
     " GROUP BY host")
+
+
+# ---------------------------------------------------------------- missing coordinates
+
+PLACES = ("Actor1Geo", "Actor2Geo", "ActionGeo")
+
+
+def _place(prefix: str) -> list:
+    """Name, country and first-level region of a place; a missing code equals an empty one."""
+    return [F.col(f"{prefix}_FullName").alias("name"),
+            *[F.coalesce(f"{prefix}_{c}", F.lit("")).alias(a)
+              for c, a in (("CountryCode", "country"), ("ADM1Code", "region"))]]
+
+
+def _located(prefix: str):
+    """Whether a place has coordinates on the globe."""
+    return F.coalesce(F.col(f"{prefix}_Lat").between(-90, 90)
+                      & F.col(f"{prefix}_Long").between(-180, 180), F.lit(False))
+
+
+def _lost(prefix: str):
+    """Whether a place has a name but no coordinates on the globe."""
+    return present(f"{prefix}_FullName") & ~_located(prefix)
+
+
+def gazetteer(flat: DataFrame) -> DataFrame:
+    """The coordinates given most often to each named place of a flat event table: ``name, country,
+    region, lat, long``; the southernmost, then westernmost of equals."""
+    spots = F.filter(F.array(*[F.struct(
+        *_place(p), F.col(f"{p}_Lat").alias("lat"), F.col(f"{p}_Long").alias("long"),
+        (present(f"{p}_FullName") & _located(p)).alias("usable")) for p in PLACES]),
+        lambda spot: spot["usable"])
+    return (flat.select(F.inline(spots)).groupBy("name", "country", "region", "lat", "long")
+            .agg(count_rows().alias("n")).groupBy("name", "country", "region")
+            .agg(F.min(F.struct((-F.col("n")).alias("n"), "lat", "long")).alias("best"))
+            .select("name", "country", "region", "best.lat", "best.long"))
+
+
+def with_completed_places(flat: DataFrame) -> DataFrame:
+    """A flat event table whose named places without coordinates on the globe get those that the
+    same place has most often elsewhere in the table. A place that is nowhere located stays as it is.
+
+    Only rows that lack something meet the gazetteer. Of these, places that need nothing look for a
+    nameless one, spread by event, so that they do not gather in one task.
+    """
+    checkpoint_root(flat.sparkSession)
+    known = gazetteer(flat).checkpoint()
+    lost = _lost(PLACES[0]) | _lost(PLACES[1]) | _lost(PLACES[2])
+    rows = flat.where(lost)
+    for p in PLACES:
+        name, country, region = _place(p)
+        spread = F.xxhash64("EventId", "SOURCEURL").cast("string")
+        rows = (rows.withColumn("_name", F.when(_lost(p), name).otherwise(""))
+                .withColumn("_country", F.when(_lost(p), country).otherwise(spread))
+                .withColumn("_region", region)
+                .join(known.select(*[F.col(c).alias(f"_{c}") for c in known.columns]),
+                      ["_name", "_country", "_region"], "left")
+                .withColumn(f"{p}_Long", F.coalesce("_long", f"{p}_Long"))
+                .withColumn(f"{p}_Lat", F.coalesce("_lat", f"{p}_Lat"))
+                .select(*flat.columns))
+    return flat.where(~lost).union(rows)
+
+
+def complete_event_places(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Save the flat event table to ``out_dir`` with missing or impossible coordinates of named places
+    filled in from the same place elsewhere, so that maps and distance queries lose fewer events."""
+    out = out_dir or scratch_dir(spark, "completed-places")
+    save_flat_parquet(with_completed_places(flat_event_table(spark, data_dir)), out)
+    return read_flat_parquet(spark, out, field_specs(spark, data_dir))
+
+
+COMPLETE_EVENT_PLACES_SQL = with_flat_events(
+    ", spots AS (" + " UNION ALL ".join(
+        f"SELECT {p}_FullName AS name, coalesce({p}_CountryCode, '') AS country, "
+        f"coalesce({p}_ADM1Code, '') AS region, {p}_Lat AS lat, {p}_Long AS long FROM flat_events"
+        for p in PLACES)
+    + "), known AS (SELECT name, country, region, lat, long FROM spots WHERE name <> '' "
+      "AND lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180 "
+      "GROUP BY name, country, region, lat, long QUALIFY row_number() "
+      "OVER (PARTITION BY name, country, region ORDER BY count(*) DESC, lat, long) = 1) "
+      "SELECT e.* EXCLUDE (file_name, line) REPLACE ("
+    + ", ".join(f"CASE WHEN {p}_Lat BETWEEN -90 AND 90 AND {p}_Long BETWEEN -180 AND 180 "
+                f"THEN {p}_{c} ELSE coalesce(k{i}.{c.lower()}, {p}_{c}) END AS {p}_{c}"
+                for i, p in enumerate(PLACES) for c in ("Lat", "Long"))
+    + ") FROM flat_events e " + " ".join(
+        f"LEFT JOIN known k{i} ON k{i}.name = {p}_FullName AND k{i}.country = "
+        f"coalesce({p}_CountryCode, '') AND k{i}.region = coalesce({p}_ADM1Code, '')"
+        for i, p in enumerate(PLACES)))

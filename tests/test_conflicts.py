@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import conflicts, linkage
+from eventide.plans import actors, conflicts, linkage, places
 from eventide.plans.conflicts import month_number
 from eventide.plans.flat_events_sql import with_flat_events
 from tests.event_rows import flat_lines
@@ -124,3 +124,34 @@ def test_reported_groups_match_all_pairs(spark, data_root, tmp_out):
         got = linkage.reported_event_groups(spark, data).collect()
         assert sorted(map(tuple, got)) == sorted((i, root(i), sizes[root(i)]) for i in group)
         assert data != tmp_out or max(sizes.values()) > 1
+
+
+def test_turning_point_splits_where_scores_change(spark):
+    def months(n):
+        return [200001 + i % 12 + i // 12 * 100 for i in range(n)]
+    clear = [("QA", "QB", m, 4.0 if i < 9 else -3.0) for i, m in enumerate(months(20))]
+    early = [("QA", "QC", m, 5.0 if i < 2 else 1.0) for i, m in enumerate(months(14))]
+    flat = [("QB", "QA", m, 1.0) for m in months(20)]
+    short = [("QB", "QC", m, float(m)) for m in months(11)]
+    scores = spark.createDataFrame(clear + early * 2 + flat + short,
+                                   "source string, target string, month bigint, score double")
+    got = {(r.source, r.target): r for r in actors.turning_points(scores).collect()}
+    assert set(got) == {("QA", "QB"), ("QA", "QC")}
+    assert tuple(got["QA", "QB"][2:]) == pytest.approx((200010, 4.0, -3.0, 1.0))
+    assert got["QA", "QC"].month == 200007  # the sixth month is the first that may split
+
+
+def test_places_get_the_coordinates_given_most_often(spark, tmp_out):
+    def event(i, lat, long, **more):
+        return {"EventId": i, "Year": 2000, "ActionGeo_FullName": "Town", "ActionGeo_CountryCode": "QA",
+                "ActionGeo_Lat": lat, "ActionGeo_Long": long, **more}
+    folder = flat_lines(spark, tmp_out, event(1, 5, 6), event(2, 5, 6), event(3, 1, 2),
+                        event(4, "", ""), event(5, 95, 7), event(6, "", "", ActionGeo_ADM1Code="QA01"),
+                        event(7, 3, "", ActionGeo_FullName=""), event(4, "", ""),
+                        event(8, 1, 1, Actor1Geo_FullName="Town", Actor1Geo_CountryCode="QA"))
+    rows = places.complete_event_places(spark, folder, f"{tmp_out}/out").collect()
+    assert sorted((r.EventId, r.ActionGeo_Lat, r.ActionGeo_Long) for r in rows if r.EventId < 6) == [
+        (1, 5, 6), (2, 5, 6), (3, 1, 2), (4, 5, 6), (4, 5, 6), (5, 5, 6)]
+    rest = {r.EventId: r for r in rows if r.EventId > 5}
+    assert (rest[6].ActionGeo_Lat, rest[7].ActionGeo_Lat, rest[7].ActionGeo_Long) == (None, 3, None)
+    assert (rest[8].Actor1Geo_Lat, rest[8].Actor1Geo_Long, rest[8].ActionGeo_Lat) == (5, 6, 1)

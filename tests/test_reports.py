@@ -36,6 +36,8 @@ CHECKED = [
     (formats, "sql_query"), (loading, "union_all"), (loading, "append_new_events"),
     (conflicts, "conflict_spread"), (conflicts, "retaliation_delays"),
     (conflicts, "dyad_month_panel"), (conflicts, "escalation_patterns"),
+    (places, "complete_event_places"), (line_quality, "event_column_profile"),
+    (actors, "relation_turning_points"),
     (conversions, "split_fields"), (conversions, "number_or_null"),
     (conversions, "string_or_empty"), (conversions, "int_or_zero"),
     (conversions, "float_or_zero"), (conversions, "byte_or_zero"),
