@@ -172,7 +172,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 
 def close_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """``id`` of every line of ``pairs (id, earlier)`` that is at most ``edits`` away from the
+    """``id, id2`` of every line of ``pairs (id, earlier)`` that is at most ``edits`` away from the
     earlier line. Pairs take long to compare, so they are dealt out evenly."""
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = texts.select("id", "line", "length", "letters")
@@ -181,7 +181,7 @@ def close_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
             .join(lines, "id").join(others, F.col("earlier") == F.col("other_id"))
             .where(may_be_close(edits))
             .where(within_edits(F.col("line"), F.col("other_line"), edits))
-            .select("id").distinct())
+            .select("id", F.xxhash64(F.lit("line"), "line").alias("id2")).distinct())
 
 
 def meeting_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -206,7 +206,7 @@ def meeting_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFra
 
 
 def near_copies(texts: DataFrame, edits: int) -> DataFrame:
-    """``id`` of every line that is at most ``edits`` away from a different line with an earlier
+    """``id, id2`` of every line that is at most ``edits`` away from a different line with an earlier
     first place. ``texts`` has ``id, line, first`` of each line once.
 
     Every line is first compared with the earliest line that shares a segment with it, which
@@ -222,7 +222,8 @@ def near_copies(texts: DataFrame, edits: int) -> DataFrame:
                       "earliest-lines")
     settled = stored(close_pairs(members.join(earliest, "key").where("id != earlier")
                                  .select("id", "earlier"), texts, edits), "settled-lines")
-    open_ = texts.join(settled.withColumn("settled", F.lit(True)), "id", "left").select(
+    open_ = texts.join(settled.select("id", F.lit(True).alias("settled")).distinct(), "id",
+                       "left").select(
         "id", "first", "length", "letters", "keys", F.col("settled").isNull().alias("open"))
     index = open_.select(*[F.col(c).alias(f"other_{c}") for c in open_.columns if c != "keys"],
                          F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
@@ -255,11 +256,10 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS,
                       .where("n > 1").drop("n"), "repeated-lines")
     long = lines.where(F.col("length") >= least_chars)
     near = near_copies(meeting_lines(documents, long, edits), edits)
-    marked = stored(repeated.join(near.withColumn("near", F.lit(True)), "id", "full"),
-                    "marked-lines")
+    marked = stored(repeated.join(near.distinct().withColumn("near", F.lit(True)), ["id", "id2"],
+                                  "full"), "marked-lines")
     gone = (lines.drop("keys", "length", "row")
-            .join(marked.withColumnRenamed("id2", "_id2"), "id")
-            .where("near OR (id2 = _id2 AND place != first)"))
+            .join(marked, ["id", "id2"]).where("near OR place != first"))
     return (gone.groupBy("doc_id", "text_hash")
             .agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
 

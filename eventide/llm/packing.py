@@ -185,6 +185,5 @@ def word_count(text: str = "text"):
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document stands in training sequences of 256 to 4,096 words."""
-    documents = read_table(spark, data_dir, "documents")
-    return packed_pieces(documents.select("doc_id", word_count().alias("size")))
+    """All documents as training sequences of 256 to 4,096 words, with their texts."""
+    return packed_sequences(read_table(spark, data_dir, "documents"))

@@ -204,8 +204,8 @@ def add_quality(documents: DataFrame, model: QualityModel | None,
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = 3000,
-                max_chars: int = 20_000) -> QualityModel | None:
-    """Train on at most ``per_class`` labelled texts of each class, none of them from the
+                max_chars: int = 20_000_000) -> QualityModel | None:
+    """Train on at most ``per_class`` whole labelled texts of each class, none of them from the
     held-out third of all ids."""
     return train(labelled_sample(documents, labels, "quality", fold(3) != 1, per_class,
                                  max_chars))

@@ -3,8 +3,8 @@
 Every text is encoded, ended by a separator token, and split without loss where it is longer
 than a sequence. Each task packs its own pieces by best-fit decreasing: the piece goes to the
 open sequence with the least room that still holds it, which a segment tree over the free
-capacities finds. A task holds a bounded number of tokens at a time; sequences that are not
-nearly full are taken apart again and packed with the tokens that follow. Nothing is shuffled.
+capacities finds. A task holds a bounded number of tokens at a time; the emptiest sequences are
+taken apart again and packed with the tokens that follow. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -82,6 +82,22 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return packed
 
 
+def settled(sequences: list[list[tuple]], length: int, full: float,
+            most: int) -> tuple[list[list[tuple]], list[tuple]]:
+    """Divide packed sequences into those that are final and the pieces to pack once more. Final are
+    all that are at least ``full``, and the fullest others as far as more than ``most`` tokens would
+    be left to pack."""
+    final, again, amount = [], [], 0
+    for used, pieces in sorted(((sum(len(p[2]) for p in s), s) for s in sequences),
+                               key=lambda x: x[0]):
+        if used >= full * length or amount + used > most:
+            final.append(pieces)
+        else:
+            again += pieces
+            amount += used
+    return final, again
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Byte-pair ranks from a file of lines ``base64 rank``."""
     with open(path, "rb") as file:
@@ -132,14 +148,9 @@ def token_matrices(documents: DataFrame, ranks: dict[bytes, int], length: int =
             nonlocal held, amount
             packed = [[held[i] for i in row] for row in
                       best_fit_decreasing([len(p[2]) for p in held], length)]
-            held, amount = [], 0
-            for pieces in packed:
-                used = sum(len(p[2]) for p in pieces)
-                if last or used >= full * length:
-                    done.append(pieces)
-                else:
-                    held.extend(pieces)
-                    amount += used
+            final, held = settled(packed, length, full, 0 if last else held_tokens // 2)
+            done.extend(final)
+            amount = sum(len(p[2]) for p in held)
 
         def matrices(last: bool) -> Iterator[pd.DataFrame]:
             while len(done) >= rows or last and done:
@@ -147,16 +158,14 @@ def token_matrices(documents: DataFrame, ranks: dict[bytes, int], length: int =
                                    columns=[c.split()[0] for c in SCHEMA.split(", ")])
                 del done[:rows]
 
-        limit = held_tokens
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 tokens = np.array(encoding.encode_ordinary(text or "") + [end], "<i4")
                 doc = None if pd.isna(doc) else int(doc)
                 held.extend((doc, i, tokens[i:i + length]) for i in range(0, len(tokens), length))
                 amount += len(tokens)
-                if amount >= limit:
+                if amount >= held_tokens:
                     settle(last=False)
-                    limit = amount + held_tokens
                     yield from matrices(last=False)
         settle(last=True)
         yield from matrices(last=True)

@@ -32,6 +32,7 @@ ship_with_tasks(__name__)
 GRAM = 5
 WINDOW = 64
 STRONGEST = 3
+PHRASE = 16
 SLICE = WINDOW * 4096
 
 
@@ -84,8 +85,8 @@ def train_dictionary(own: list[np.ndarray], other: list[np.ndarray], size: int,
         inside = np.isin(codes, typical).astype(np.int8)
         edges = np.flatnonzero(np.diff(np.concatenate([[0], inside, [0]])))
         for start, end in zip(edges[::2], edges[1::2]):
-            if end - start >= 2:
-                phrases[codes[start:min(end, start + 16)].tobytes()] += 1
+            for at in range(start, end - 1, PHRASE):  # long phrases in parts
+                phrases[codes[at:min(end, at + PHRASE)].tobytes()] += 1
     kept, used = [], 0
     for phrase, n in sorted(phrases.items(), key=lambda x: (-x[1], x[0])):
         if n < 3 or used + len(phrase) > size:
@@ -179,8 +180,8 @@ def add_toxicity(documents: DataFrame, model: ToxicityModel | None,
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000,
-                 max_chars: int = 20_000) -> ToxicityModel | None:
-    """Train on at most ``per_class`` labelled texts of each class, none of them from the
+                 max_chars: int = 20_000_000) -> ToxicityModel | None:
+    """Train on at most ``per_class`` whole labelled texts of each class, none of them from the
     held-out fifth of all ids."""
     return train(labelled_sample(documents, labels, "toxic", fold(5) != 0, per_class,
                                  max_chars))

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    exact_dedup, fingerprints, line_dedup, mixing, near_duplicates, packing, quality, token_counts,
+    exact_dedup, fingerprints, labelled, line_dedup, mixing, near_duplicates, packing, quality, token_counts,
     token_matrices, toxicity,
 )
 from tests.oracle import assert_same_rows
@@ -343,3 +343,39 @@ def test_every_stretch_of_the_mix_is_mixed(spark):
     for start in range(0, len(mixed) - 60, 60):
         part = [r.source for r in mixed[start:start + 60]]
         assert all(abs(part.count(s) / 60 - shares[s]) < 0.15 for s in "abc")
+
+
+def test_held_tokens_stay_bounded_when_no_pieces_pair_up():
+    rng = random.Random(8)
+    lengths = [rng.randrange(1100, 1900) for _ in range(3000)]
+    packed = [[(i, 0, np.zeros(lengths[i]))] for [i] in
+              token_matrices.best_fit_decreasing(lengths, 2048)]
+    final, again = token_matrices.settled(packed, 2048, 0.98, 100_000)
+    held = [len(tokens) for _, _, tokens in again]
+    assert 90_000 < sum(held) <= 100_000 and len(held) + len(final) == 3000
+    assert max(held) <= min(len(s[0][2]) for s in final)
+    assert token_matrices.settled(packed, 2048, 0.98, 0)[1] == []
+
+
+def test_training_reads_whole_texts_within_its_bound(spark):
+    # Made-up texts: one is long and ends in the words that its label is for.
+    rows = [(1, "a " * 30_000 + "grumbold", 1), (2, "b", 1), (3, None, 0), (4, "c" * 90, 0),
+            (4, "c" * 90, 0)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+
+    def sample(most):
+        found = labelled.labelled_sample(df.drop("toxic"), df.drop("text"), "toxic", F.lit(True),
+                                         10, most)
+        return dict(zip(found["doc_id"], found["text"]))
+    assert sample(100_000) == {1: rows[0][1], 2: "b", 4: "c" * 90}
+    assert sample(90) == {2: "b", 4: "c" * 90}
+
+
+def test_lines_are_known_by_both_hashes(spark):
+    texts = ["the first of two long lines that are nearly the same\nanother line",
+             "the first of two long lines that are nearly the sane\nanother line"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    lines = {r.line: (r.id, r.id2) for r in line_dedup.lines_of(docs).collect()}
+    one = line_dedup.lines_of(docs).groupBy("id", "line").agg(F.min("place").alias("first"))
+    near = [tuple(r) for r in line_dedup.near_copies(one, 2).collect()]
+    assert set(near) == {lines[texts[1].split("\n")[0]]}
