@@ -62,6 +62,21 @@ def test_exact_duplicates_keep_one_row_of_each_text(documents, empty):
     assert exact_dedup.equal_texts(empty).count() == 0
 
 
+def test_whole_texts_decide_what_is_equal(spark, documents, monkeypatch):
+    """Also where all texts have the same order hash, and where copies are spread over ranges."""
+    rows = [(i, ["same text", "same  text", "same texts", None][i % 4]) for i in range(80)]
+    rows += [(5, "same  text"), (None, "same text"), (None, None)]
+    frequent = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for df in (documents, frequent):
+        want = sorted(map(str, exact_dedup.equal_texts(df).collect()))
+        assert sorted(map(str, exact_dedup.equal_texts(df, copies=3).collect())) == want
+        with monkeypatch.context() as patch:
+            patch.setattr(exact_dedup, "order_hash", lambda content: F.length(content) * 0)
+            assert sorted(map(str, exact_dedup.equal_texts(df, copies=3).collect())) == want
+    kept = [r for r in exact_dedup.equal_texts(frequent, copies=3).collect() if r.kept]
+    assert {(r.doc_id, r.group_size) for r in kept} == {(1, 42), (2, 20), (3, 21)}
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
