@@ -1,10 +1,10 @@
 """Removing lines that repeat an earlier line, exactly or up to a few edits.
 
-Equal lines are found by a 128-bit hash. For near copies, every distinct line of at least 40
-characters is cut into one segment more than the edits allowed. If two lines are that close, one
-segment of the shorter is unchanged in the longer, near its own place; so the segments are
-indexed by length and number, and each line probes the index with the few substrings that can
-match. Every line that shares a segment is compared with the earliest such line first, and only
+Equal lines are found by a 128-bit hash. Near copies may differ by one edit for every 20 characters
+of the shorter line, up to two; below 20 characters only equal lines count. Every line is cut into
+one segment more than the edits allowed. If two lines are that close, one segment of the shorter
+is unchanged in the longer, near its own place; so the segments are indexed by length and number,
+and each line probes the index with the few substrings that can match. Every line that shares a segment is compared with the earliest such line first, and only
 what that leaves open is paired with further lines. Pairs are verified by an edit distance that
 keeps one bit for each diagonal of the band. All of it uses Spark's own functions.
 """
@@ -20,7 +20,8 @@ from eventide.llm.stored import packed, stored, unpacked
 from eventide.sources.tables import read_table
 
 EDITS = 2
-LEAST_CHARS = 40
+#: Characters that a line needs for each edit allowed.
+EDIT_CHARS = 20
 BLANKS = " \t\v\f\r"
 #: Stands for a missing document id, after all others.
 NO_ID = (1 << 63) - 1
@@ -69,18 +70,23 @@ def letters_apart(a: str, b: str) -> Column:
     return total
 
 
+def allowed_edits(edits: int) -> Column:
+    """How many edits may lie between a line and an ``other_`` line."""
+    shorter = F.least("length", "other_length")
+    return F.least(F.floor(shorter / EDIT_CHARS).cast("int"), F.lit(edits))
+
+
 def may_be_close(edits: int) -> Column:
     """Whether lengths and letter counts allow a line and an ``other_`` line to be close."""
     return (letters_apart("letters", "other_letters")
-            <= 2 * edits - F.abs(F.col("length") - F.col("other_length")))
+            <= 2 * allowed_edits(edits) - F.abs(F.col("length") - F.col("other_length")))
 
 
-def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """The lines with their ``length`` and ``keys``: hashes of the ``edits + 1`` segments of a
-    line, followed by those of all other substrings by which it probes for lines of its own
-    length or up to ``edits`` characters shorter."""
-    length, parts = F.col("length"), edits + 1
-    own, others = [], []
+def segment_keys(edits: int) -> list[Column]:
+    """Hashes of the ``edits + 1`` segments of a line, and of all other substrings by which it
+    probes for lines of its own length or up to ``edits`` characters shorter. The lowest bit
+    marks the line's own segments."""
+    length, parts, keys = F.col("length"), edits + 1, []
     for shorter in range(edits + 1):
         total = length - shorter
         base = F.floor(total / parts).cast("int")
@@ -91,11 +97,35 @@ def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
             low = max(-i, shorter - (edits - i))
             high = min(i, shorter + (edits - i))
             for move in range(low, high + 1):
-                key = F.xxhash64(total, F.lit(i), F.substring("line", start + move, size))
-                (own if shorter == 0 and move == 0 else others).append(key)
+                key = F.xxhash64(F.lit(parts), total, F.lit(i),
+                                 F.substring("line", start + move, size))
+                own = int(shorter == 0 and move == 0)
+                keys.append(F.shiftleft(key, 1).bitwiseOR(F.lit(own).cast("long")))
+    return keys
+
+
+def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """The lines with their ``length`` and ``keys``: the segment keys for each number of edits that
+    may lie between the line and one of its length or shorter."""
+    keys, first, count = [], F.lit(1), F.lit(0)
+    for e in range(1, edits + 1):
+        found = segment_keys(e)
+        most = (e + 1) * EDIT_CHARS - 1 + e if e < edits else (1 << 31) - 1
+        first = first + F.when(F.col("length") > most, len(found)).otherwise(0)
+        count = count + F.when(F.col("length").between(e * EDIT_CHARS, most), len(found)
+                               ).otherwise(0)
+        keys += found
     # Not within a condition: there, Spark would compute the common parts of the keys anew.
     return (lines.withColumn("length", F.length("line"))
-            .withColumn("keys", F.array(*own, *others)))
+            .withColumn("keys", F.slice(F.array(*keys), first, count)))
+
+
+def by_segment(lines: DataFrame, *columns: str | Column) -> DataFrame:
+    """A row for each of the lines' ``keys``: the columns, the ``key``, and whether it is of an
+    ``own`` segment."""
+    return (lines.select(*columns, F.explode("keys").alias("key"))
+            .withColumn("own", F.col("key").bitwiseAND(F.lit(1).cast("long")) == 1)
+            .withColumn("key", F.shiftright("key", 1)))
 
 
 def let(value: Column, body) -> Column:
@@ -116,14 +146,16 @@ def without_common_start(pair: Column) -> Column:
                                           F.substring(b, n + 1, F.length(b)).alias("b")))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two strings are at most ``edits`` insertions, deletions or replacements apart.
+def within_edits(a: Column, b: Column, edits: int, allowed: Column | None = None) -> Column:
+    """Whether two strings are at most ``edits`` insertions, deletions or replacements apart, or at
+    most ``allowed``, which may be less.
 
     What both begin and end with is cut off first. Then state ``e`` holds a bit for each diagonal
     of the band that is reached with at most ``e`` edits, and one character of ``b`` moves all
     diagonals at once.
     """
     width, mask = 2 * edits + 1, (1 << (2 * edits + 1)) - 1
+    most = F.lit(edits) if allowed is None else allowed
 
     def compare(pair: Column) -> Column:
         x, y = pair["a"], pair["b"]
@@ -158,8 +190,8 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             alive = state[f"r{edits}"] != 0
             left = F.when(alive, places(FIRST_LOOK, F.length(y))).otherwise(
                 F.array().cast("array<int>"))
-            return F.aggregate(left, state, step, lambda end: end[f"r{edits}"]
-                               .bitwiseAND(final) != 0)
+            return F.aggregate(left, state, step, lambda end: F.get(F.array(
+                *[end[f"r{e}"] for e in range(edits + 1)]), most).bitwiseAND(final) != 0)
 
         look = F.aggregate(places(0, F.least(F.length(y), F.lit(FIRST_LOOK))), first, step)
         return F.when(F.abs(apart) > edits, False).otherwise(
@@ -172,30 +204,29 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 
 def close_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """``id, id2`` of every line of ``pairs (id, earlier)`` that is at most ``edits`` away from the
-    earlier line. Pairs take long to compare, so they are dealt out evenly."""
+    """``id, id2`` of every line of ``pairs (id, earlier)`` that is a near copy of the earlier line. Pairs take long to compare, so they are dealt out evenly."""
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = texts.select("id", "line", "length", "letters")
     others = lines.select(*[F.col(c).alias(f"other_{c}") for c in lines.columns])
     return (pairs.repartition(tasks, "id", "earlier").distinct()
             .join(lines, "id").join(others, F.col("earlier") == F.col("other_id"))
             .where(may_be_close(edits))
-            .where(within_edits(F.col("line"), F.col("other_line"), edits))
+            .where(within_edits(F.col("line"), F.col("other_line"), edits, allowed_edits(edits)))
             .select("id", F.xxhash64(F.lit("line"), "line").alias("id2")).distinct())
 
 
-def meeting_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+def meeting_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """``id, line, first`` of the lines that share a segment with a different line. ``lines`` has
     ``row, id, place, text_hash, keys``; equal lines may stand in it many times.
 
     No pairs are made to find them: a key matters if it has two different lines and is the segment
     of one. Only numbers of keys and rows are shuffled for that.
     """
-    met = (lines.select("id", F.posexplode("keys").alias("at", "key")).groupBy("key")
-           .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min("at").alias("at"))
-           .where((F.col("least") != F.col("most")) & (F.col("at") <= edits)))
+    met = (by_segment(lines, "id").groupBy("key")
+           .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("own").alias("own"))
+           .where("least != most AND own"))
     shared = stored(met.select("key"), "shared-segments")
-    rows = stored(lines.select("row", F.explode("keys").alias("key"))
+    rows = stored(by_segment(lines, "row").drop("own")
                   .join(shared, "key", "left_semi").select("row").distinct(), "meeting-rows")
     found = stored(lines.select("row", "id", "place", "text_hash").join(rows, "row", "left_semi"),
                    "meeting-lines")
@@ -206,8 +237,7 @@ def meeting_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFra
 
 
 def near_copies(texts: DataFrame, edits: int) -> DataFrame:
-    """``id, id2`` of every line that is at most ``edits`` away from a different line with an earlier
-    first place. ``texts`` has ``id, line, first`` of each line once.
+    """``id, id2`` of every line that is a near copy of a different line with an earlier first place. ``texts`` has ``id, line, first`` of each line once.
 
     Every line is first compared with the earliest line that shares a segment with it, which
     settles large families of near copies in as many comparisons as there are lines. Only what
@@ -215,7 +245,7 @@ def near_copies(texts: DataFrame, edits: int) -> DataFrame:
     """
     texts = stored(with_segment_keys(texts, edits).withColumn("letters", letter_counts("line")),
                    "line-texts")
-    members = texts.select("id", "first", F.explode("keys").alias("key"))
+    members = by_segment(texts, "id", "first").drop("own")
     earliest = stored(members.groupBy("key").agg(F.min(F.struct("first", "id")).alias("least"),
                                                  F.count(F.lit(1)).alias("n"))
                       .where("n > 1").select("key", F.col("least.id").alias("earlier")),
@@ -225,9 +255,10 @@ def near_copies(texts: DataFrame, edits: int) -> DataFrame:
     open_ = texts.join(settled.select("id", F.lit(True).alias("settled")).distinct(), "id",
                        "left").select(
         "id", "first", "length", "letters", "keys", F.col("settled").isNull().alias("open"))
-    index = open_.select(*[F.col(c).alias(f"other_{c}") for c in open_.columns if c != "keys"],
-                         F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
-    probes = open_.select("*", F.explode("keys").alias("key")).drop("keys")
+    columns = [c for c in open_.columns if c != "keys"]
+    index = by_segment(open_, *[F.col(c).alias(f"other_{c}") for c in columns]).where("own"
+                                                                                 ).drop("own")
+    probes = by_segment(open_, *columns).drop("own")
     later = F.col("first") > F.col("other_first")
     # Lines of equal length probe for each other, so the later one's probe is enough.
     wanted = F.when(later, F.col("open")).otherwise(
@@ -239,13 +270,12 @@ def near_copies(texts: DataFrame, edits: int) -> DataFrame:
     return settled.union(close_pairs(pairs, texts, edits))
 
 
-def repeated_lines(documents: DataFrame, edits: int = EDITS,
-                   least_chars: int = LEAST_CHARS) -> DataFrame:
+def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     """Lines to remove from each document: ``doc_id, text_hash, removed`` (sorted numbers).
 
     Of equal lines the first stays, by document id and line number; a line that is a near copy
-    of a line with an earlier first place goes, too. Lines of fewer than ``least_chars``
-    characters go only if equal. Blank lines always stay. Rows that share an id count as one
+    of a line with an earlier first place goes, too. Near copies are at most ``edits`` apart, and at
+    most one for every 20 characters of the shorter line. Blank lines always stay. Rows that share an id count as one
     document; a null id comes last.
     """
     documents = documents.select("doc_id", "text")
@@ -254,8 +284,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS,
     repeated = stored(lines.groupBy("id", "id2")
                       .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
                       .where("n > 1").drop("n"), "repeated-lines")
-    long = lines.where(F.col("length") >= least_chars)
-    near = near_copies(meeting_lines(documents, long, edits), edits)
+    near = near_copies(meeting_lines(documents, lines), edits)
     marked = stored(repeated.join(near.distinct().withColumn("near", F.lit(True)), ["id", "id2"],
                                   "full"), "marked-lines")
     gone = (lines.drop("keys", "length", "row")
@@ -274,15 +303,14 @@ def with_removed(documents: DataFrame, removed: DataFrame) -> DataFrame:
                           ).drop("_id", "_hash", "_text_hash")
 
 
-def without_repeated_lines(documents: DataFrame, edits: int = EDITS,
-                           least_chars: int = LEAST_CHARS) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     """The documents, all columns kept, with repeated lines taken out of ``text``. A document
     whose lines all go has an empty text; a null text stays null."""
     rows = packed(documents, "doc_id", "text")
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     cleaned = with_removed(rows.withColumn("_text_hash", F.xxhash64("text")),
-                           repeated_lines(documents, edits, least_chars)).withColumn("text", text)
+                           repeated_lines(documents, edits)).withColumn("text", text)
     return unpacked(cleaned, documents, "doc_id", "text")
 
 

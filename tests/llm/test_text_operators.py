@@ -133,6 +133,27 @@ def test_families_of_near_lines_match_brute_force(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(df).collect()} == gone
 
 
+def test_short_lines_allow_fewer_edits(spark):
+    """Random lines around the lengths where the number of edits changes, each with edited copies."""
+    rng = random.Random(12)
+    lines = []
+    for length in (5, 18, 19, 20, 21, 30, 38, 39, 40, 41, 42, 60):
+        for _ in range(4):
+            base = "".join(rng.choice("abcdefgh") for _ in range(length))
+            lines.append(base)
+            for edits in (1, 1, 2, 2, 3):
+                chars = list(base)
+                for _ in range(edits):
+                    at = rng.randrange(len(chars))
+                    chars[at:at + rng.randrange(2)] = rng.choice(["", "x", "7"])
+                lines.append("".join(chars))
+    rng.shuffle(lines)
+    gone = {i for i, a in enumerate(lines) if any(
+        a == b or edit_distance(a, b) <= min(2, min(len(a), len(b)) // 20) for b in lines[:i])}
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(df).collect()} == gone
+
+
 def runs_of(text, n=5):
     words = re.findall(r"[^ \t-\r]+", text or "")
     return {tuple(words[i:i + n]) for i in range(max(len(words) - n + 1, min(1, len(words))))}
