@@ -134,10 +134,11 @@ def test_families_of_near_lines_match_brute_force(spark):
 
 
 def test_short_lines_allow_fewer_edits(spark):
-    """Random lines around the lengths where the number of edits changes, each with edited copies."""
+    """Random lines around the lengths where the number of edits changes, with edited
+    copies."""
     rng = random.Random(12)
     lines = []
-    for length in (5, 18, 19, 20, 21, 30, 38, 39, 40, 41, 42, 60):
+    for length in (5, 18, 19, 20, 21, 30, 38, 39, 40, 41, 42, 60, 63, 64, 65, 129):
         for _ in range(4):
             base = "".join(rng.choice("abcdefgh") for _ in range(length))
             lines.append(base)
