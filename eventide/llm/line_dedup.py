@@ -1,14 +1,13 @@
 """Removing lines that repeat an earlier line, exactly or up to a few edits.
 
 Equal lines are found by a 128-bit hash. Near copies may differ by one edit for every 20
-characters of the shorter line, up to two; below 20 characters only equal lines count. Lines that
-may have a near copy are found first, by a few keys each. They are then cut into one segment more
-than the edits allowed. If two lines are that close, one segment of the shorter is unchanged in
-the longer, near its own place; so the segments are indexed by length and number, and each line
-probes the index with the few substrings that can match. Every line that shares a segment is
-compared with the earliest such line first, and only what that leaves open is paired with further
-lines. Pairs are verified by an edit distance that keeps one bit for each diagonal of the band.
-All of it uses Spark's own functions.
+characters of the shorter line, up to two; below 20 characters only equal lines count. Every line
+is cut into one segment more than the edits allowed. If two lines are that close, one segment of
+the shorter is unchanged in the longer, near its own place; so the segments are indexed by length
+and number, and each line probes the index with the few substrings that can match. Every line that
+shares a segment is compared with the earliest such line first, and only what that leaves open is
+paired with further lines. Pairs are verified by an edit distance that keeps one bit for each
+diagonal of the band. All of it uses Spark's own functions.
 """
 
 from __future__ import annotations
@@ -84,48 +83,10 @@ def may_be_close(edits: int) -> Column:
             <= 2 * allowed_edits(edits) - F.abs(F.col("length") - F.col("other_length")))
 
 
-def marked(key: Column, own: bool) -> Column:
-    """A key whose lowest bit marks a line's own segments, against those it only probes for."""
-    return F.shiftleft(key, 1).bitwiseOR(F.lit(int(own)).cast("long"))
-
-
-def with_meeting_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """The lines with their ``length`` and ``keys``, of which lines up to ``edits`` (4 at most)
-    apart share one. These are fewer than the segment keys, but lines that are not close share some, too.
-
-    Lengths are rounded down to steps of an eighth to a quarter, so that lines of different
-    lengths have segments of one size. Segments are counted from the nearer end of the line. Some
-    segment ``i`` is unchanged with exactly ``i`` edits before it, so it has moved by no more
-    than the edits on its side. A line just above a step has the keys of the step below as well.
-    """
-    def step(length: Column) -> Column:
-        bits = F.greatest(F.length(F.bin(length)) - 3, F.lit(0))
-        width = F.call_function("shiftleft", F.lit(1), bits)
-        return length - length % width
-
-    def keys(rounded: Column) -> list[Column]:
-        size, found = F.floor(rounded / (edits + 1)).cast("int"), []
-        for i in range(edits + 1):
-            start = size * i if i <= edits - i else F.col("length") - size * (edits + 1 - i)
-            most = min(i, edits - i)
-            found += [marked(F.xxhash64(rounded, F.lit(i), F.substring("line", start + move + 1,
-                                                                       size)), move == 0)
-                      for move in range(-most, most + 1)]
-        return found
-
-    lines = (lines.withColumn("length", F.length("line")).withColumn("step", step(F.col("length")))
-             .withColumn("below", step(F.greatest(F.col("length") - edits, F.lit(0)))))
-    all_keys = keys(F.col("step"))
-    used = F.when(F.col("length") >= EDIT_CHARS, len(all_keys)).otherwise(0)
-    more = F.when((F.col("length") >= EDIT_CHARS) & (F.col("below") != F.col("step")),
-                  F.array(*keys(F.col("below")))).otherwise(F.array().cast("array<bigint>"))
-    return (lines.withColumn("keys", F.concat(F.slice(F.array(*all_keys), 1, used), more))
-            .drop("step", "below"))
-
-
 def segment_keys(edits: int) -> list[Column]:
     """Hashes of the ``edits + 1`` segments of a line, and of all other substrings by which it
-    probes for lines of its own length or up to ``edits`` characters shorter."""
+    probes for lines of its own length or up to ``edits`` characters shorter. The lowest bit
+    marks the line's own segments."""
     length, parts, keys = F.col("length"), edits + 1, []
     for shorter in range(edits + 1):
         total = length - shorter
@@ -139,7 +100,8 @@ def segment_keys(edits: int) -> list[Column]:
             for move in range(low, high + 1):
                 key = F.xxhash64(F.lit(parts), total, F.lit(i),
                                  F.substring("line", start + move, size))
-                keys.append(marked(key, shorter == 0 and move == 0))
+                own = int(shorter == 0 and move == 0)
+                keys.append(F.shiftleft(key, 1).bitwiseOR(F.lit(own).cast("long")))
     return keys
 
 
@@ -256,7 +218,7 @@ def close_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
 
 def meeting_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """``id, line, first`` of the lines that share a key with a different line. ``lines`` has
+    """``id, line, first`` of the lines that share a segment with a different line. ``lines`` has
     ``row, id, place, text_hash, keys``; equal lines may stand in it many times.
 
     No pairs are made to find them: a key matters if it has two different lines and is the segment
@@ -320,7 +282,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     share an id count as one document; a null id comes last.
     """
     documents = documents.select("doc_id", "text")
-    lines = stored(with_meeting_keys(lines_of(documents), edits).drop("line")
+    lines = stored(with_segment_keys(lines_of(documents), edits).drop("line")
                    .withColumn("row", F.monotonically_increasing_id()), "lines")
     repeated = stored(lines.groupBy("id", "id2")
                       .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
