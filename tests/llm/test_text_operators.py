@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from eventide.llm import (
@@ -213,17 +214,25 @@ def test_pages_of_one_template_meet_in_bounded_groups(spark, monkeypatch):
         i: (70, 1) if i in (70, 150) else (i, 0) for i in range(151)}
 
 
-def test_fingerprints_match_plain_winnowing(documents, empty):
-    rows = fingerprints.add_fingerprint(documents).collect()
-    by_text = {}
-    for r in rows:
-        n = len(re.findall(r"[^ \t-\r]+", r.text or ""))
-        places = [int(x.split("@")[1]) for x in r.fingerprint.split()]
-        assert by_text.setdefault(r.text or "", r.fingerprint) == r.fingerprint
-        assert places == sorted(places) and bool(places) == bool(n)
-        if n > 20:  # every window of 16 runs has a chosen one
-            assert places[0] < 16 and places[-1] >= n - 4 - 16
-            assert all(b - a <= 16 for a, b in zip(places, places[1:]))
+def plain_fingerprint(text: str | None) -> str:
+    """The least hash, the right one of equals, of every two neighbouring pairs of words."""
+    words = [xxhash.xxh64_intdigest(w.encode(), 42) for w in re.findall(r"[^ \t-\r]+", text or "")]
+    first = [xxhash.xxh64_intdigest(w.to_bytes(8, "little"), 42) for w in words]
+    pairs = [xxhash.xxh64_intdigest(b.to_bytes(8, "little"), a)
+             for a, b in zip(first, words[1:])] or first  # a single word is a run of its own
+    low = [h & 0xFFFFFFFF for h in pairs]
+    chosen = {min(range(i, min(i + 2, len(low))), key=lambda at: (low[at], -at))
+              for i in range(max(len(low) - 1, min(len(low), 1)))}
+    return " ".join(f"{low[at]:x}@{at}" for at in sorted(chosen))
+
+
+def test_fingerprints_match_plain_winnowing(spark, documents, empty):
+    repeated = spark.createDataFrame([(1, "so " * 9), (2, "so so"), (3, "a b a b a b")],
+                                     "doc_id bigint, text string")
+    for df in (documents, repeated):
+        rows = fingerprints.add_fingerprint(df).collect()
+        assert len(rows) == df.count()
+        assert [r.fingerprint for r in rows] == [plain_fingerprint(r.text) for r in rows]
     assert fingerprints.add_fingerprint(empty).count() == 0
 
 
