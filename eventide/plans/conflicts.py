@@ -5,17 +5,21 @@ from __future__ import annotations
 import logging
 import math
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions import ship_with_tasks
 from eventide.functions.dates import EPOCH, event_date
 from eventide.plans.events import count_rows, count_when, flat_event_table, present
 from eventide.plans.flat_events_sql import with_flat_events
 from eventide.session import checkpoint_root
 
+ship_with_tasks(__name__)
+
 LOG = logging.getLogger(__name__)
 
 EARTH_KM = 6371.0
@@ -326,20 +330,68 @@ def conflict_onset_forecast(spark: SparkSession, data_dir: str, tested: int = 12
 # ---------------------------------------------------------------- escalation
 
 
-def longer_chains(chains: DataFrame, acts: DataFrame, days: int) -> DataFrame:
-    """Chains with one more act: of the same pair, a higher quad class, and 1 to ``days`` days
-    after the last. Pairs are cut into stretches of that many days, so an act only meets chains
-    that ended in its own stretch or the one before."""
+#: Rising quad classes allow so many steps.
+STEPS = 3
+
+
+def following_days(ended: int, days: int) -> int:
+    """The 1 to ``days`` days after each of a set of days; a set has a bit for each day."""
+    reached, width = ended << 1, 1
+    while width < days:
+        step = min(width, days - width)
+        reached |= reached << step
+        width += step
+    return reached
+
+
+def chain_ends(acts: dict[tuple[int, str], int], days: int) -> dict[tuple[str, ...], int]:
+    """The days on which each pattern of two or more acts ends. ``acts`` has the days of each quad
+    class and code."""
+    chains, ends = {((code,), quad): on for (quad, code), on in acts.items()}, {}
+    for _ in range(STEPS):
+        longer = {}
+        for (pattern, last), ended in chains.items():
+            near = following_days(ended, days)
+            for (quad, code), on in acts.items():
+                if quad > last and near & on:
+                    key = (*pattern, code), quad
+                    longer[key] = longer.get(key, 0) | near & on
+        chains = longer
+        for (pattern, _), ended in chains.items():
+            ends[pattern] = ends.get(pattern, 0) | ended
+    return ends
+
+
+def pair_patterns(acts: DataFrame, days: int) -> DataFrame:
+    """On how many days of a stretch each pair of countries completed a pattern: ``source, target,
+    pattern, days``, from ``acts (source, target, day, quad, code)``.
+
+    The calendar is cut into stretches. With the acts of the time before that its chains can reach
+    back to, each stretch is complete in itself. So a task holds one pair's acts of little over a
+    year, and chains are never listed day by day.
+    """
+    length, back = 12 * days, STEPS * days
+
+    def complete(group: pa.Table) -> pa.Table:
+        on: dict[tuple[int, str], int] = {}
+        for quad, code, place in zip(*(group[c].to_pylist() for c in ("quad", "code", "place"))):
+            on[quad, code] = on.get((quad, code), 0) | 1 << place
+        counts = {p: (ended >> back).bit_count() for p, ended in chain_ends(on, days).items()}
+        found = [(list(p), n) for p, n in counts.items() if n]
+        return pa.table({
+            "source": pa.array([group["source"][0].as_py()] * len(found), pa.string()),
+            "target": pa.array([group["target"][0].as_py()] * len(found), pa.string()),
+            "pattern": pa.array([p for p, _ in found], pa.list_(pa.string())),
+            "days": pa.array([n for _, n in found], pa.int64())})
+
     number = F.datediff("day", F.lit(EPOCH).cast("date"))
-    stretch = F.floor(number / days)
-    ended = chains.select("source", "target", "pattern", F.col("day").alias("last_day"),
-                          F.col("quad").alias("last_quad"),
-                          F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
-    gap = F.datediff("day", "last_day")
-    return (acts.withColumn("stretch", stretch).join(ended, ["source", "target", "stretch"])
-            .where(gap.between(1, days) & (F.col("quad") > F.col("last_quad")))
-            .select("source", "target", F.concat("pattern", F.array("code")).alias("pattern"),
-                    "day", "quad").distinct())
+    stretches = F.sequence(F.floor(number / length), F.floor((number + back) / length))
+    return (acts.withColumn("stretch", F.explode(stretches))
+            .select("source", "target", "stretch", "quad", "code",
+                    (number - F.col("stretch") * length + back).alias("place"))
+            .groupBy("source", "target", "stretch")
+            .applyInArrow(complete, "source string, target string, pattern array<string>, "
+                                    "days long"))
 
 
 def escalation_patterns(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -358,15 +410,8 @@ def escalation_patterns(spark: SparkSession, data_dir: str, days: int = 30) -> D
                     event_date(F.col("Day")).alias("day"), F.col("QuadClass").alias("quad"),
                     F.col("EventRootCode").alias("code"))
             .where("day IS NOT NULL").distinct())
-    checkpoint_root(spark)
-    acts = acts.checkpoint()
-    chains = acts.withColumn("pattern", F.array("code")).drop("code")
-    found = []
-    for _ in range(3):  # four quad classes allow three steps
-        chains = longer_chains(chains, acts, days).checkpoint()
-        found.append(chains.drop("quad"))
-    ends = found[0].union(found[1]).union(found[2]).distinct()
-    return (ends.groupBy("pattern", "source", "target").agg(count_rows().alias("days"))
+    return (pair_patterns(acts, days).groupBy("pattern", "source", "target")
+            .agg(F.sum("days").alias("days"))
             .groupBy("pattern").agg(count_rows().alias("pairs"), F.sum("days")
                                     .alias("completions")))
 

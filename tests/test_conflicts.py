@@ -155,3 +155,23 @@ def test_places_get_the_coordinates_given_most_often(spark, tmp_out):
     rest = {r.EventId: r for r in rows if r.EventId > 5}
     assert (rest[6].ActionGeo_Lat, rest[7].ActionGeo_Lat, rest[7].ActionGeo_Long) == (None, 3, None)
     assert (rest[8].Actor1Geo_Lat, rest[8].Actor1Geo_Long, rest[8].ActionGeo_Lat) == (5, 6, 1)
+
+
+def test_dense_escalation_makes_few_rows(spark):
+    """Chains of a busy pair are counted by stretches of the calendar, not listed day by day."""
+    rng, first = random.Random(5), datetime.date(1969, 6, 1)
+    acts = {(first + datetime.timedelta(rng.randrange(900)), quad, code)
+            for quad, code in ((1, "a"), (2, "a"), (2, "b"), (3, "c"), (4, "d")) for _ in range(300)}
+    ends, chains = set(), {(day, quad, (code,)) for day, quad, code in acts}
+    for _ in range(3):
+        chains = {(day, quad, (*pattern, code)) for ended, last, pattern in chains
+                  for day, quad, code in acts if quad > last and 1 <= (day - ended).days <= 5}
+        ends |= {(pattern, day) for day, _, pattern in chains}
+    rows = conflicts.pair_patterns(spark.createDataFrame(
+        [("X", "Y", *a) for a in acts], "source string, target string, day date, quad int, "
+                                        "code string"), 5).collect()
+    got = Counter()
+    for row in rows:
+        got[tuple(row["pattern"])] += row["days"]
+    assert got == Counter(pattern for pattern, _ in ends)
+    assert len(rows) < len(ends) / 5
