@@ -17,6 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.key_filter import possible, with_possible
 from eventide.llm.stored import packed, stored, unpacked
 from eventide.sources.tables import read_table
 
@@ -228,13 +229,15 @@ def meeting_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
            .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("own").alias("own"))
            .where("least != most AND own"))
     shared = stored(met.select("key"), "shared-segments")
-    rows = stored(by_segment(lines, "row").drop("own")
+    rows = stored(possible(by_segment(lines, "row").drop("own"), shared, "key")
                   .join(shared, "key", "left_semi").select("row").distinct(), "meeting-rows")
-    found = stored(lines.select("row", "id", "place", "text_hash").join(rows, "row", "left_semi"),
-                   "meeting-lines")
+    found = stored(possible(lines.select("row", "id", "place", "text_hash"), rows, "row")
+                   .join(rows, "row", "left_semi"), "meeting-lines")
     holders = stored(found.select(F.col("text_hash").alias("_hash")).distinct(), "line-holders")
-    texts = documents.join(holders, F.xxhash64("text") == F.col("_hash"), "left_semi")
-    return (lines_of(texts).join(found.select("id", "place"), ["id", "place"], "left_semi")
+    texts = possible(documents.withColumn("_hash", F.xxhash64("text")), holders, "_hash"
+                     ).join(holders, "_hash", "left_semi")
+    return (possible(lines_of(texts), found, "id", "place")
+            .join(found.select("id", "place"), ["id", "place"], "left_semi")
             .groupBy("id", "line").agg(F.min("place").alias("first")))
 
 
@@ -290,7 +293,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     near = near_copies(meeting_lines(documents, lines), edits)
     marked = stored(repeated.join(near.distinct().withColumn("near", F.lit(True)), ["id", "id2"],
                                   "full"), "marked-lines")
-    gone = (lines.drop("keys", "length", "row")
+    gone = (possible(lines.drop("keys", "length", "row"), marked, "id", "id2")
             .join(marked, ["id", "id2"]).where("near OR place != first"))
     return (gone.groupBy("doc_id", "text_hash")
             .agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
@@ -312,9 +315,13 @@ def without_repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFram
     rows = packed(documents, "doc_id", "text")
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    cleaned = with_removed(rows.withColumn("_text_hash", F.xxhash64("text")),
-                           repeated_lines(documents, edits)).withColumn("text", text)
-    return unpacked(cleaned, documents, "doc_id", "text")
+    removed = stored(repeated_lines(documents, edits), "removed-lines")
+    rows = with_possible(rows.withColumn("_text_hash", F.xxhash64("text")),
+                         removed.withColumnRenamed("text_hash", "_text_hash"), "_text_hash")
+    cleaned = with_removed(rows.where("_possible"), removed).withColumn("text", text)
+    return unpacked(rows.where("NOT _possible").select("doc_id", "text", "kept")
+                    .unionByName(cleaned.select("doc_id", "text", "kept")),
+                    documents, "doc_id", "text")
 
 
 def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
