@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from eventide.functions import ship_with_tasks
+from eventide.llm.key_filter import possible, with_possible
 from eventide.llm.shingles import shingles
 from eventide.llm.stored import packed, stored, unpacked
 from eventide.operators.graph import connected_components
@@ -252,10 +253,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
                     .select("component", "blocks", "set_id", "n", "first.key", "first.text_hash",
                             F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block")),
                     "near-members")
-    texts = (documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-                              .alias("key"), F.coalesce(F.xxhash64("text"), F.lit(0))
-                              .alias("text_hash"), "text")
-             .join(placed, ["key", "text_hash"]))
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"),
+                             F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_hash"), "text")
+    texts = possible(texts, placed, "key", "text_hash").join(placed, ["key", "text_hash"])
     pairs = texts.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     verified = stored(pairs.select("component", "set_id", "n", "text", "block",
                                    F.least("block", "partner").alias("low"),
@@ -286,13 +286,17 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     again = stored(classes.where(stays).groupBy("key", "text_hash").count().where("count > 1")
                    .select("key", "text_hash", F.lit(True).alias("_again")), "near-repeated")
     names = {"key": "_key", "text_hash": "_hash"}
-    left = (packed(documents, "doc_id", "text")
-            .withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-            .withColumn("_hash", F.coalesce(F.xxhash64("text"), F.lit(0)))
-            .join(gone.withColumnsRenamed(names), ["_key", "_hash"], "left_anti")
-            .join(again.withColumnsRenamed(names), ["_key", "_hash"], "left"))
+    gone, again = gone.withColumnsRenamed(names), again.withColumnsRenamed(names)
+    rows = with_possible(packed(documents, "doc_id", "text")
+                         .withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+                         .withColumn("_hash", F.coalesce(F.xxhash64("text"), F.lit(0))),
+                         gone.union(again.drop("_again")), "_key", "_hash")
+    unique = rows.where("NOT _possible").drop("_possible")
+    left = (rows.where("_possible").drop("_possible")
+            .join(gone, ["_key", "_hash"], "left_anti").join(again, ["_key", "_hash"], "left"))
     once = left.where("_again").dropDuplicates(["_key", "_hash"])
-    return unpacked(left.where("_again IS NULL").union(once), documents, "doc_id", "text")
+    kept = unique.unionByName(left.where("_again IS NULL").union(once).drop("_again"))
+    return unpacked(kept, documents, "doc_id", "text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
