@@ -147,10 +147,10 @@ def train(sample: pd.DataFrame, dictionary_bytes: int = 32768) -> ToxicityModel
     text is kept from the dictionaries and calibrates the curve."""
     if sample["label"].nunique() < 2:
         return None
-    codes = [gram_codes(plain(t)) for t in sample["text"]]
     turn = sample.groupby("label").cumcount().to_numpy() % 3
     label = sample["label"].to_numpy()
-    sides = [[c for c, y, t in zip(codes, label, turn) if y == side and t] for side in (0, 1)]
+    sides = [[gram_codes(plain(t)) for t in sample["text"][(label == side) & (turn > 0)]]
+             for side in (0, 1)]
     toxic = train_dictionary(sides[1], sides[0], dictionary_bytes)
     ordinary = train_dictionary(sides[0], sides[1], dictionary_bytes)
     distance, unseen = Distance(toxic, ordinary), turn == 0
